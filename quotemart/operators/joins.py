@@ -1,0 +1,17 @@
+"""Join helpers with checked broadcasts."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, shipped whole to every task.
+DIMENSION_BROADCAST_LIMIT = 5_000_000
+
+
+def bounded_broadcast(df: DataFrame, limit: int = DIMENSION_BROADCAST_LIMIT) -> DataFrame:
+    """``df`` marked for broadcast when its counted rows are within ``limit``.
+
+    Above the limit it is returned unmarked and joins shuffle both sides.
+    """
+    return F.broadcast(df) if df.count() <= limit else df

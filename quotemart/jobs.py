@@ -10,9 +10,11 @@ parameters default to the values used by the tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quotemart.operators import dimensions, facts, staging, tagging
+from quotemart.operators import dimensions, facts, incremental, staging, tagging
 from quotemart.operators.lookup import symbol_lookup
+from quotemart.plans import incremental as inc_plan
 from quotemart.plans import warehouse as wh_plan
 from quotemart.session import use_utc, work_folder
 from quotemart.sources.tables import RawTables
@@ -126,3 +128,116 @@ def build_facts_job(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) ->
     wh_plan.build_dimensions(wh, as_of)
     wh_plan.build_facts(wh)
     return wh.read("fact_market")
+
+
+# Incremental loads against a stand-in loaded warehouse: staging and the
+# dimensions cover all raw rows, while the loaded facts stop at a cutoff.
+
+MARKET_CUTOFF = "2026-03-15"
+NEWS_CUTOFF = "2026-03-15 12:00:00"
+EXISTING_AS_OF = "2026-03-16 00:00:00"
+
+
+def _staged_warehouse(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> wh_plan.Warehouse:
+    """A fresh warehouse folder with staging and dimensions built over all raw rows."""
+    raw = _raw(spark, tables_dir)
+    wh = wh_plan.Warehouse(spark, work_folder(spark, "warehouse"))
+    wh_plan.stage_raw(raw, wh)
+    wh_plan.build_dimensions(wh, as_of)
+    return wh
+
+
+def _load_market_through(wh: wh_plan.Warehouse, cutoff: str) -> None:
+    quotes = wh.read("staged/quotes").where(F.col("date") <= F.lit(cutoff).cast("date"))
+    wh.overwrite("fact_market", facts.fact_market(quotes, wh.read("dim_coin"), wh.read("dim_date")))
+
+
+def _load_news_through(wh: wh_plan.Warehouse, cutoff: str) -> None:
+    instant = facts.fact_news_instant(wh.read("staged/news"), wh.read("dim_coin"),
+                                      wh.read("dim_date"), wh.read("dim_source"))
+    wh.overwrite("fact_news_instant",
+                 instant.where(F.col("published_at") <= F.lit(cutoff).cast("timestamp")))
+
+
+def market_high_water_mark_job(spark: SparkSession, tables_dir: str,
+                               cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """The last market day loaded into a market fact loaded through ``cutoff``."""
+    wh = _staged_warehouse(spark, tables_dir)
+    _load_market_through(wh, cutoff)
+    return incremental.market_mark_frame(wh.read_if_exists("fact_market"), wh.read("dim_date"))
+
+
+def news_high_water_mark_job(spark: SparkSession, tables_dir: str,
+                             cutoff: str = NEWS_CUTOFF) -> DataFrame:
+    """The latest instant loaded into a news fact loaded through ``cutoff``."""
+    wh = _staged_warehouse(spark, tables_dir)
+    _load_news_through(wh, cutoff)
+    return incremental.news_mark_frame(wh.read_if_exists("fact_news_instant"), spark)
+
+
+def incremental_fact_market_job(spark: SparkSession, tables_dir: str,
+                                cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """Market rows appended after the mark of a fact loaded through ``cutoff``."""
+    wh = _staged_warehouse(spark, tables_dir)
+    _load_market_through(wh, cutoff)
+    return inc_plan.load_market_increment(wh)
+
+
+def incremental_fact_news_job(spark: SparkSession, tables_dir: str,
+                              cutoff: str = NEWS_CUTOFF) -> DataFrame:
+    """News counts appended after the mark of a fact loaded through ``cutoff``."""
+    wh = _staged_warehouse(spark, tables_dir)
+    _load_news_through(wh, cutoff)
+    return inc_plan.load_news_increment(wh)
+
+
+def incremental_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Marks, then both increments into an empty fact set; returns the market fact."""
+    wh = _staged_warehouse(spark, tables_dir)
+    inc_plan.incremental_load(wh)
+    return wh.read("fact_market")
+
+
+def reload_recent_market_days_job(spark: SparkSession, tables_dir: str,
+                                  cutoff: str = MARKET_CUTOFF, recent_days: int = 3) -> DataFrame:
+    """Reload the latest ``recent_days`` loaded days and all later days of the market fact."""
+    wh = _staged_warehouse(spark, tables_dir)
+    _load_market_through(wh, cutoff)
+    return inc_plan.reload_recent_market_days(wh, recent_days)
+
+
+def _existing_dimensions(spark: SparkSession, tables_dir: str, cutoff: str):
+    """A warehouse whose dimensions were built from staged rows up to ``cutoff``."""
+    raw = _raw(spark, tables_dir)
+    wh = wh_plan.Warehouse(spark, work_folder(spark, "warehouse"))
+    wh_plan.stage_raw(raw, wh)
+    day = F.lit(cutoff).cast("date")
+    quotes = wh.read("staged/quotes").where(F.col("date") <= day)
+    news = wh.read("staged/news").where(F.col("date") <= day)
+    wh.overwrite("dim_coin", dimensions.dim_coin(quotes, EXISTING_AS_OF))
+    wh.overwrite("dim_date", dimensions.dim_date(quotes, news))
+    wh.overwrite("dim_source", dimensions.dim_source(news))
+    return wh
+
+
+def merge_dim_coin_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKET_CUTOFF,
+                       as_of=REPORT_AS_OF) -> DataFrame:
+    """Upsert all staged coins into a coin dimension built up to ``cutoff``."""
+    wh = _existing_dimensions(spark, tables_dir, cutoff)
+    wh.replace("dim_coin", dimensions.merge_dim_coin(wh.read("dim_coin"), wh.read("staged/quotes"), as_of))
+    return wh.read("dim_coin")
+
+
+def merge_dim_date_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """Upsert all staged days into a date dimension built up to ``cutoff``."""
+    wh = _existing_dimensions(spark, tables_dir, cutoff)
+    wh.replace("dim_date", dimensions.merge_dim_date(wh.read("dim_date"), wh.read("staged/quotes"),
+                                                     wh.read("staged/news")))
+    return wh.read("dim_date")
+
+
+def merge_dim_source_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKET_CUTOFF) -> DataFrame:
+    """Upsert all staged sources into a source dimension built up to ``cutoff``."""
+    wh = _existing_dimensions(spark, tables_dir, cutoff)
+    wh.replace("dim_source", dimensions.merge_dim_source(wh.read("dim_source"), wh.read("staged/news")))
+    return wh.read("dim_source")

@@ -154,3 +154,64 @@ DIM_SOURCE_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY source NULLS FIRST) AS INTEGER) AS source_sk, source
 FROM (SELECT DISTINCT source FROM ({STAGED_NEWS_SQL}) n) s
 """
+
+# Merges into a stand-in existing dimension built from staged rows dated on or
+# before 2026-03-15 (coins stamped 2026-03-16T00:00:00Z), with all staged rows
+# merged in and new coins stamped 2026-04-01T00:00:00Z.
+
+_EXISTING_COIN_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY coin_id) AS INTEGER) AS coin_sk, coin_id
+FROM (SELECT DISTINCT coin_id FROM ({STAGED_QUOTES_SQL}) q WHERE date <= DATE '2026-03-15') c
+"""
+
+MERGE_DIM_COIN_SQL = f"""
+WITH latest AS (
+  SELECT coin_id, name, symbol FROM (
+    SELECT coin_id, name, symbol,
+           row_number() OVER (PARTITION BY coin_id ORDER BY "timestamp" DESC) AS rn
+    FROM ({STAGED_QUOTES_SQL}) q) l WHERE rn = 1),
+existing AS ({_EXISTING_COIN_SQL}),
+top AS (SELECT coalesce(max(coin_sk), 0) AS top FROM existing)
+SELECT e.coin_sk, l.coin_id, l.name, l.symbol, TIMESTAMP '2026-03-16 00:00:00' AS start_date,
+       CAST(NULL AS TIMESTAMP) AS end_date, TRUE AS is_active
+FROM latest l JOIN existing e ON e.coin_id = l.coin_id
+UNION ALL
+SELECT CAST(top.top + row_number() OVER (ORDER BY l.coin_id) AS INTEGER), l.coin_id, l.name,
+       l.symbol, TIMESTAMP '2026-04-01 00:00:00', CAST(NULL AS TIMESTAMP), TRUE
+FROM latest l CROSS JOIN top
+WHERE l.coin_id NOT IN (SELECT coin_id FROM existing)
+"""
+
+_ALL_DATES_SQL = f"""
+SELECT date FROM ({STAGED_QUOTES_SQL}) q UNION SELECT date FROM ({STAGED_NEWS_SQL}) n
+"""
+
+MERGE_DIM_DATE_SQL = f"""
+WITH all_dates AS ({_ALL_DATES_SQL}),
+existing AS (SELECT date, row_number() OVER (ORDER BY date) AS sk
+             FROM all_dates WHERE date <= DATE '2026-03-15'),
+top AS (SELECT coalesce(max(sk), 0) AS top FROM existing),
+keyed AS (
+  SELECT date, sk FROM existing
+  UNION ALL
+  SELECT a.date, top.top + row_number() OVER (ORDER BY a.date)
+  FROM all_dates a CROSS JOIN top WHERE a.date > DATE '2026-03-15')
+SELECT date, CAST(sk AS INTEGER) AS date_sk,
+       CAST(day(date) AS INTEGER) AS day, CAST(month(date) AS INTEGER) AS month,
+       CAST(year(date) AS INTEGER) AS year, CAST(quarter(date) AS INTEGER) AS quarter,
+       strftime(date, '%a') AS weekday
+FROM keyed
+"""
+
+MERGE_DIM_SOURCE_SQL = f"""
+WITH staged AS ({STAGED_NEWS_SQL}),
+existing AS (SELECT source, row_number() OVER (ORDER BY source NULLS FIRST) AS sk
+             FROM (SELECT DISTINCT source FROM staged WHERE date <= DATE '2026-03-15') s),
+top AS (SELECT coalesce(max(sk), 0) AS top FROM existing),
+fresh AS (SELECT DISTINCT source FROM staged s
+          WHERE NOT EXISTS (SELECT 1 FROM existing e WHERE e.source IS NOT DISTINCT FROM s.source))
+SELECT CAST(sk AS INTEGER) AS source_sk, source FROM existing
+UNION ALL
+SELECT CAST(top.top + row_number() OVER (ORDER BY f.source NULLS FIRST) AS INTEGER), f.source
+FROM fresh f CROSS JOIN top
+"""

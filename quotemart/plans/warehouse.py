@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemart import schemas
 from quotemart.operators import dimensions, facts, staging
 from quotemart.operators.lookup import symbol_lookup
-from quotemart.session import use_utc
+from quotemart.session import checkpoint_root, use_utc
 from quotemart.sources.files import scan_parquet, write_parquet, write_partitioned_parquet
 from quotemart.sources.tables import RawTables
 
@@ -38,6 +38,11 @@ TABLE_SCHEMAS = {
 }
 
 
+# Tables stored with one folder per value of a column.  The daily market fact
+# is kept per date key so that reloading recent days rewrites only those days.
+PARTITION_COLUMNS = {"staged/quotes": "date", "staged/news": "date", "fact_market": "date_sk"}
+
+
 @dataclass
 class Warehouse:
     """Staged tables, dimensions and facts kept as Parquet under ``root``."""
@@ -55,20 +60,50 @@ class Warehouse:
         return fs.exists(hadoop_path)
 
     def read(self, table: str) -> DataFrame:
-        return scan_parquet(self.spark, self.path(table), TABLE_SCHEMAS[table])
+        schema = TABLE_SCHEMAS[table]
+        return scan_parquet(self.spark, self.path(table), schema).select(*schema.names)
+
+    def read_or_empty(self, table: str) -> DataFrame:
+        """The table, or an empty one with its schema when it was never written."""
+        if self.exists(table):
+            return self.read(table)
+        return self.spark.createDataFrame([], TABLE_SCHEMAS[table])
 
     def read_if_exists(self, table: str) -> DataFrame | None:
         """The table, or None when it was never written."""
         return self.read(table) if self.exists(table) else None
 
     def overwrite(self, table: str, df: DataFrame) -> None:
-        if table.startswith("staged/"):
-            write_partitioned_parquet(df, self.path(table), "date")
+        """Replace the whole table."""
+        part = PARTITION_COLUMNS.get(table)
+        if part:
+            write_partitioned_parquet(df, self.path(table), part)
         else:
             write_parquet(df, self.path(table), "overwrite")
 
     def append(self, table: str, df: DataFrame) -> None:
-        write_parquet(df, self.path(table), "append")
+        """Add rows; the table is created when absent."""
+        part = PARTITION_COLUMNS.get(table)
+        writer = df.write.mode("append")
+        if part:
+            writer = df.repartition(part).write.mode("append").partitionBy(part)
+        writer.parquet(self.path(table))
+
+    def replace_partitions(self, table: str, df: DataFrame) -> None:
+        """Replace only the partitions that ``df`` has rows for; others stay."""
+        part = PARTITION_COLUMNS[table]
+        (df.repartition(part).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part).parquet(self.path(table)))
+
+    def replace(self, table: str, df: DataFrame) -> None:
+        """Overwrite a table with rows computed from the table itself.
+
+        The new rows are first checkpointed to the shared checkpoint folder, so
+        the write no longer reads the path it replaces.
+        """
+        checkpoint_root(self.spark)
+        self.overwrite(table, df.checkpoint(eager=True))
 
 
 def stage_raw(raw: RawTables, wh: Warehouse) -> None:

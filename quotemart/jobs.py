@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import dimensions, facts, incremental, staging, tagging
+from quotemart.operators import analytics, dimensions, facts, incremental, staging, tagging
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import incremental as inc_plan
 from quotemart.plans import warehouse as wh_plan
@@ -241,3 +241,72 @@ def merge_dim_source_job(spark: SparkSession, tables_dir: str, cutoff: str = MAR
     wh = _existing_dimensions(spark, tables_dir, cutoff)
     wh.replace("dim_source", dimensions.merge_dim_source(wh.read("dim_source"), wh.read("staged/news")))
     return wh.read("dim_source")
+
+
+# Analytics over staged quotes and news.
+
+def daily_ohlc_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Open, high, low, close and quote count per coin and day."""
+    return analytics.daily_ohlc(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def daily_price_change_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Day-over-day change of each coin's daily last price."""
+    return analytics.daily_price_change(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def moving_average_price_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day trailing average of daily last prices."""
+    return analytics.moving_average_price(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def market_cap_rank_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily rank of coins by market cap."""
+    return analytics.market_cap_rank_daily(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def volume_share_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each coin's share of the day's traded volume."""
+    return analytics.volume_share_daily(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def quote_coverage_gaps_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin, the quoted span and the days missing inside it."""
+    return analytics.quote_coverage_gaps(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def stale_prices_job(spark: SparkSession, tables_dir: str, min_len: int = 3) -> DataFrame:
+    """Runs of unchanged prices, a sign of a frozen feed."""
+    return analytics.stale_prices(_staged_quotes(_raw(spark, tables_dir)), min_len)
+
+
+def top_coins_by_headlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten most mentioned coins per day."""
+    return analytics.top_coins_by_headlines(_staged_news(_raw(spark, tables_dir)))
+
+
+def source_daily_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per outlet and day: headlines, distinct coins and distinct titles."""
+    return analytics.source_daily_counts(_staged_news(_raw(spark, tables_dir)))
+
+
+def headline_counts_by_weekday_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline rows per coin pivoted by weekday."""
+    return analytics.headline_counts_by_weekday(_staged_news(_raw(spark, tables_dir)))
+
+
+def coin_first_mention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First news mention of each coin against its first quote."""
+    raw = _raw(spark, tables_dir)
+    return analytics.coin_first_mention(_staged_news(raw), _staged_quotes(raw))
+
+
+def _coin_days(raw: RawTables) -> DataFrame:
+    quotes, news, coin, date, source = _dims(raw)
+    return facts.coin_day_answer(facts.fact_market(quotes, coin, date),
+                                 facts.fact_news_daily(news, coin, date, source), coin, date)
+
+
+def headline_price_reaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headline counts against the price move to the next quoted day."""
+    return analytics.headline_price_reaction(_coin_days(_raw(spark, tables_dir)))

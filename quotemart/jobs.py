@@ -12,11 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import analytics, dimensions, facts, incremental, staging, tagging
+from quotemart.operators import analytics, dimensions, facts, incremental, quality, staging, tagging
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import incremental as inc_plan
 from quotemart.plans import warehouse as wh_plan
 from quotemart.session import use_utc, work_folder
+from quotemart.sources.files import write_partitioned_parquet
 from quotemart.sources.tables import RawTables
 
 # The as_of instant that stamps dimension rows in the default reports.
@@ -310,3 +311,73 @@ def _coin_days(raw: RawTables) -> DataFrame:
 def headline_price_reaction_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Headline counts against the price move to the next quoted day."""
     return analytics.headline_price_reaction(_coin_days(_raw(spark, tables_dir)))
+
+
+# Data-quality reports.
+
+def _quarantine(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write rejected rows partitioned by crawl date and return them read back."""
+    path = f"{work_folder(spark, 'quarantine')}/{name}"
+    write_partitioned_parquet(rows, path, "date")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
+def rejected_quotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of raw quote rows that staging drops, with the failed rule."""
+    rows = quality.rejected_quotes(_raw(spark, tables_dir).coin_quotes())
+    return _quarantine(spark, "rejected_quotes", rows)
+
+
+def rejected_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantine of raw news rows that stage no headline, with the reason."""
+    raw = _raw(spark, tables_dir)
+    rows = quality.rejected_news(raw.news_articles(), symbol_lookup(raw.coin_symbols()))
+    return _quarantine(spark, "rejected_news", rows)
+
+
+def late_quotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid quotes filed under a crawl day after their own day."""
+    return quality.late_quotes(_raw(spark, tables_dir).coin_quotes())
+
+
+def late_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Articles crawled more than a day after publication."""
+    return quality.late_news(_raw(spark, tables_dir).news_articles())
+
+
+def ticker_collisions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickers naming several assets on one day."""
+    return quality.ticker_collisions(_raw(spark, tables_dir).coin_quotes())
+
+
+def syndicated_headlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headlines published at one instant by several outlets."""
+    return quality.syndicated_headlines(_raw(spark, tables_dir).news_articles())
+
+
+def news_lost_in_joins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged headlines the news fact cannot count."""
+    raw = _raw(spark, tables_dir)
+    quotes, news = _staged_quotes(raw), _staged_news(raw)
+    return quality.news_lost_in_joins(news, dimensions.dim_coin(quotes, REPORT_AS_OF))
+
+
+def conflicting_quotes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin instants with competing valid quotes."""
+    return quality.conflicting_quotes(_raw(spark, tables_dir).coin_quotes())
+
+
+def supply_inconsistencies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged quotes with contradictory supply figures."""
+    return quality.supply_inconsistencies(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def price_outside_daily_range_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Staged quotes priced outside their 24-hour range."""
+    return quality.price_outside_daily_range(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def symbol_aliases_lost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lookup names lost when each ticker keeps one name."""
+    raw = _raw(spark, tables_dir)
+    return quality.symbol_aliases_lost(raw.coin_symbols(), _staged_quotes(raw))

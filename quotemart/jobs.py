@@ -12,8 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import analytics, dimensions, facts, incremental, quality, staging, tagging
+from quotemart.operators import (analytics, articles, dimensions, facts, feeds, incremental, payloads,
+                                 quality, staging, tagging)
 from quotemart.operators.lookup import symbol_lookup
+from quotemart.plans import collect
 from quotemart.plans import incremental as inc_plan
 from quotemart.plans import warehouse as wh_plan
 from quotemart.session import use_utc, work_folder
@@ -381,3 +383,75 @@ def symbol_aliases_lost_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lookup names lost when each ticker keeps one name."""
     raw = _raw(spark, tables_dir)
     return quality.symbol_aliases_lost(raw.coin_symbols(), _staged_quotes(raw))
+
+
+# Ingestion of fetched payloads.
+
+def parse_asset_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Asset-list responses to one row per listed asset."""
+    return payloads.parse_asset_catalog(_raw(spark, tables_dir).catalog_responses())
+
+
+def parse_market_payload_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Market responses to typed rows, one per asset element."""
+    return payloads.parse_market_payload(_raw(spark, tables_dir).market_responses())
+
+
+def batch_asset_ids_job(spark: SparkSession, tables_dir: str, size: int = 250) -> DataFrame:
+    """Market request batches for each catalogue."""
+    raw = _raw(spark, tables_dir)
+    return payloads.batch_asset_ids(raw.catalog_responses(), raw.watch_list(), size)
+
+
+def catalog_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Assets added, removed or renamed between consecutive asset lists."""
+    return payloads.catalog_changes(_raw(spark, tables_dir).catalog_responses())
+
+
+def watch_list_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watched assets checked against the latest asset list."""
+    raw = _raw(spark, tables_dir)
+    return payloads.watch_list_coverage(raw.watch_list(), raw.catalog_responses())
+
+
+def collect_market_snapshot_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Append raw quote snapshots from market responses; returns the written rows."""
+    raw = _raw(spark, tables_dir)
+    out = f"{work_folder(spark, 'raw')}/coins"
+    collect.collect_market_snapshot(raw.market_responses(), out)
+    return collect.read_snapshots(spark, out)
+
+
+def parse_feed_entries_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first ten entries of each readable feed document."""
+    return feeds.parse_feed_entries(_raw(spark, tables_dir).feed_documents())
+
+
+def extract_article_text_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main article text of each fetched page."""
+    return articles.extract_article_text(_raw(spark, tables_dir).article_pages())
+
+
+def url_authority_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authority of every article and page URL."""
+    raw = _raw(spark, tables_dir)
+    return articles.url_authorities(raw.news_articles(), raw.article_pages())
+
+
+def feed_health_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: unreadable documents and entries without link or date."""
+    return feeds.feed_health(_raw(spark, tables_dir).feed_documents())
+
+
+def page_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed: linked articles with a fetched page and extractable text."""
+    raw = _raw(spark, tables_dir)
+    return feeds.page_coverage(raw.feed_documents(), raw.article_pages())
+
+
+def collect_daily_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each crawl day's raw news from feeds and pages; returns the written rows."""
+    raw = _raw(spark, tables_dir)
+    out = f"{work_folder(spark, 'raw')}/news"
+    collect.collect_daily_news(raw.feed_documents(), raw.article_pages(), out)
+    return collect.read_daily_news(spark, out)

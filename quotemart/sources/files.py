@@ -65,16 +65,3 @@ def replace_jsonl_days(df: DataFrame, path: str, day_col: str = "date") -> None:
     (df.write.mode("overwrite").partitionBy(day_col)
        .option("partitionOverwriteMode", "dynamic")
        .option("ignoreNullFields", "false").json(path))
-
-
-def clear_jsonl_day(spark: SparkSession, path: str, day, schema: T.StructType,
-                    day_col: str = "date") -> None:
-    """An empty run still replaces its day: write that day's folder with no rows."""
-    empty = spark.createDataFrame([], schema.add(day_col, T.DateType()) if day_col not in schema.names else schema)
-    day_path = f"{path}/{day_col}={day}"
-    empty.drop(day_col).write.mode("overwrite").option("ignoreNullFields", "false").json(day_path)
-
-
-def latest(df: DataFrame, order_col: str) -> DataFrame:
-    """Rows whose ``order_col`` equals its maximum (helper for last-run reads)."""
-    return df.where(F.col(order_col) == df.agg(F.max(order_col)).first()[0])

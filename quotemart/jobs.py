@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import (analytics, articles, dimensions, facts, feeds, incremental, payloads,
-                                 quality, staging, tagging)
+from quotemart.operators import (aliases, analytics, articles, dimensions, facts, feeds, history,
+                                 incremental, payloads, quality, similarity, sketches, staging, tagging)
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import collect
 from quotemart.plans import incremental as inc_plan
@@ -455,3 +455,50 @@ def collect_daily_news_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = f"{work_folder(spark, 'raw')}/news"
     collect.collect_daily_news(raw.feed_documents(), raw.article_pages(), out)
     return collect.read_daily_news(spark, out)
+
+
+# Coin history and the latest quote.
+
+def scd2_dim_coin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin dimension with one version per run of the same name."""
+    return history.scd2_dim_coin(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def latest_quote_per_coin_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Upsert all staged quotes into a fresh latest-quote table and return it."""
+    raw = _raw(spark, tables_dir)
+    wh = wh_plan.Warehouse(spark, work_folder(spark, "warehouse"))
+    wh_plan.upsert_latest_quotes(wh, _staged_quotes(raw))
+    return wh.read("latest_quote")
+
+
+# Approximate counts, alias groups and near-duplicate headlines.
+
+def approx_distinct_coins_per_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct coins per outlet and day."""
+    return sketches.approx_distinct_coins_per_source(_staged_news(_raw(spark, tables_dir)))
+
+
+def approx_distinct_headlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct headlines per crawl day."""
+    return sketches.approx_distinct_headlines(_raw(spark, tables_dir).news_articles())
+
+
+def approx_daily_price_quantiles_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate daily median and 90th percentile price per coin."""
+    return sketches.approx_daily_price_quantiles(_staged_quotes(_raw(spark, tables_dir)))
+
+
+def approx_heavy_hitter_coins_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coins with at least one percent of all staged headline rows."""
+    return sketches.heavy_hitter_coins(_staged_news(_raw(spark, tables_dir)))
+
+
+def coin_alias_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provider ids grouped by shared tickers or names."""
+    return aliases.coin_alias_groups(payloads.parse_market_payload(_raw(spark, tables_dir).market_responses()))
+
+
+def near_duplicate_headlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of nearly identical headlines."""
+    return similarity.near_duplicate_headlines(_raw(spark, tables_dir).news_articles())

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart import schemas
-from quotemart.operators import dimensions, facts, staging
+from quotemart.operators import dimensions, facts, history, staging
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.session import checkpoint_root, use_utc
 from quotemart.sources.files import scan_parquet, write_parquet, write_partitioned_parquet
@@ -35,6 +35,7 @@ TABLE_SCHEMAS = {
     "fact_market": schemas.FACT_MARKET,
     "fact_news_daily": schemas.FACT_NEWS_DAILY,
     "fact_news_instant": schemas.FACT_NEWS_INSTANT,
+    "latest_quote": schemas.LATEST_QUOTE,
 }
 
 
@@ -150,3 +151,9 @@ def refresh_warehouse(raw: RawTables, wh: Warehouse, as_of=None) -> DataFrame:
     build_dimensions(wh, as_of)
     build_facts(wh)
     return answer(wh)
+
+
+def upsert_latest_quotes(wh: Warehouse, updates: DataFrame) -> None:
+    """Apply staged quotes to the keyed latest-quote table (created when absent)."""
+    stored = wh.read_or_empty("latest_quote")
+    wh.replace("latest_quote", history.upsert_latest(stored, updates))

@@ -60,6 +60,9 @@ FACT_NEWS_DAILY = _struct(("date_sk", I), ("coin_sk", I), ("source_sk", I), ("ne
 FACT_NEWS_INSTANT = _struct(("date_sk", I), ("coin_sk", I), ("source_sk", I),
                             ("published_at", TS), ("news_count", L))
 
+LATEST_QUOTE = _struct(("coin_id", S), ("name", S), ("price", D), ("market_cap", D), ("volume", D),
+                       ("timestamp", TS))
+
 # Columns of a raw quote row as the snapshot collector writes it.
 SNAPSHOT_QUOTES = _struct(("symbol", S), ("name", S), *[(m, D) for m in MEASURES],
                           ("time_key", S))

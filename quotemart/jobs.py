@@ -9,17 +9,20 @@ parameters default to the values used by the tests.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.operators import (aliases, analytics, articles, dimensions, facts, feeds, history,
                                  incremental, payloads, quality, similarity, sketches, staging, tagging)
 from quotemart.operators.lookup import symbol_lookup
-from quotemart.plans import collect
+from quotemart.plans import collect, jdbc_load
 from quotemart.plans import incremental as inc_plan
 from quotemart.plans import warehouse as wh_plan
 from quotemart.session import use_utc, work_folder
 from quotemart.sources.files import write_partitioned_parquet
+from quotemart.sources.jdbc import JdbcWarehouse
 from quotemart.sources.tables import RawTables
 
 # The as_of instant that stamps dimension rows in the default reports.
@@ -502,3 +505,21 @@ def coin_alias_groups_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_headlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs of nearly identical headlines."""
     return similarity.near_duplicate_headlines(_raw(spark, tables_dir).news_articles())
+
+
+def load_warehouse_jdbc_job(spark: SparkSession, tables_dir: str, url: str | None = None,
+                            properties: dict | None = None) -> DataFrame:
+    """Load dimensions and facts into a database and answer from what it holds.
+
+    Without a URL an in-memory Derby database private to this Spark process is
+    used (it has no NaN, so NaN measures are stored as NULL); on a cluster
+    pass the warehouse database's URL and credentials.
+    """
+    wh = _staged_warehouse(spark, tables_dir)
+    if url is None:
+        url = f"jdbc:derby:memory:quotemart_{uuid.uuid4().hex[:10]};create=true"
+        properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    db = JdbcWarehouse(spark, url, properties or {}, nan_as_null=url.startswith("jdbc:derby:"))
+    jdbc_load.load_into_database(wh, db)
+    jdbc_load.load_into_database(wh, db)
+    return jdbc_load.answer_from_database(db)

@@ -72,19 +72,25 @@ def quote_survivor_order() -> list:
             F.col("ath").asc_nulls_last(), F.col("date").asc_nulls_last()]
 
 
-def stage_quotes(raw_quotes: DataFrame) -> DataFrame:
-    """Staged quotes: valid rows, one per (coin_id, timestamp) by the survivor rule.
+def quote_survivors(quotes: DataFrame) -> DataFrame:
+    """One row per (coin_id, timestamp) by the survivor rule.
 
     A top-1 window: Spark inserts a partial group limit before the shuffle, so
-    repeated batches are thinned on the map side.
+    repeated batches are thinned on the map side.  Applying it again to its
+    own output plus new rows gives the survivors of all rows seen.
     """
     w = Window.partitionBy("coin_id", "timestamp").orderBy(*quote_survivor_order())
-    return (valid_quotes(raw_quotes)
+    return (quotes.select(*QUOTE_COLUMNS)
             .withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") == 1)
             .select(*QUOTE_COLUMNS))
 
 
+def stage_quotes(raw_quotes: DataFrame) -> DataFrame:
+    """Staged quotes: valid rows, one per (coin_id, timestamp) by the survivor rule."""
+    return quote_survivors(valid_quotes(raw_quotes))
+
+
 def typed_news(raw_news: DataFrame) -> DataFrame:
     """Per-row normalisation of raw news: match text, title, source and instant."""
     return raw_news.select(
@@ -108,8 +114,16 @@ def stage_news(raw_news: DataFrame, lookup: DataFrame) -> DataFrame:
     The aggregation combines on the map side, so repeated rows never cross the
     shuffle.
     """
-    return (tagged_news(raw_news, lookup)
-            .groupBy("coin_id", "title", "published_at")
+    return news_survivors(tagged_news(raw_news, lookup))
+
+
+def news_survivors(news: DataFrame) -> DataFrame:
+    """One row per (coin_id, title, published_at) with the smallest source, NULL last.
+
+    Applying it again to its own output plus new rows gives the survivors of
+    all rows seen.
+    """
+    return (news.groupBy("coin_id", "title", "published_at")
             .agg(F.min("source").alias("source"))
             .withColumn("date", utc_day("published_at"))
             .select(*NEWS_COLUMNS))

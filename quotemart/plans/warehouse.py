@@ -36,12 +36,16 @@ TABLE_SCHEMAS = {
     "fact_news_daily": schemas.FACT_NEWS_DAILY,
     "fact_news_instant": schemas.FACT_NEWS_INSTANT,
     "latest_quote": schemas.LATEST_QUOTE,
+    "stream/hourly_headlines": schemas.HOURLY_HEADLINES,
+    "stream/quote_windows": schemas.QUOTE_WINDOWS,
 }
 
 
 # Tables stored with one folder per value of a column.  The daily market fact
 # is kept per date key so that reloading recent days rewrites only those days.
-PARTITION_COLUMNS = {"staged/quotes": "date", "staged/news": "date", "fact_market": "date_sk"}
+PARTITION_COLUMNS = {"staged/quotes": "date", "staged/news": "date", "fact_market": "date_sk",
+                     "fact_news_instant": "date_sk", "stream/hourly_headlines": "date",
+                     "stream/quote_windows": "date"}
 
 
 @dataclass

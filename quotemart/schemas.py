@@ -63,6 +63,12 @@ FACT_NEWS_INSTANT = _struct(("date_sk", I), ("coin_sk", I), ("source_sk", I),
 LATEST_QUOTE = _struct(("coin_id", S), ("name", S), ("price", D), ("market_cap", D), ("volume", D),
                        ("timestamp", TS))
 
+HOURLY_HEADLINES = _struct(("window_start", TS), ("window_end", TS), ("coin_id", S), ("headlines", L),
+                           ("date", DT))
+
+QUOTE_WINDOWS = _struct(("coin_id", S), ("window_start", TS), ("window_end", TS), ("quotes", L),
+                        ("min_price", D), ("max_price", D), ("date", DT))
+
 # Columns of a raw quote row as the snapshot collector writes it.
 SNAPSHOT_QUOTES = _struct(("symbol", S), ("name", S), *[(m, D) for m in MEASURES],
                           ("time_key", S))

@@ -7,6 +7,10 @@ running maxima are found with windows inside a (key, bucket), and a summary
 with one row per (key, bucket) carries the value across bucket edges.  The
 summary is small (keys x buckets) and the row side is never regrouped by key
 alone.  ``order_col`` must be unique within a key.
+
+Each scan reads its input twice (rows and summary), so :func:`runs`
+checkpoints its narrowed input and the marked rows: upstream work runs once
+and lineage stays short.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.session import checkpoint_root
+
 BUCKET = "hour"
 
 
@@ -71,9 +77,11 @@ def runs(df: DataFrame, keys: list[str], order_col: str, value_col: str, same,
     and ``value_col`` plus ``carry`` columns from the run's first row.
     """
     carry = carry or []
+    checkpoint_root(df.sparkSession)
+    df = df.select(*keys, order_col, value_col, *carry).checkpoint(eager=True)
     marked = neighbour(df, keys, order_col, [value_col], "_prev")
     is_start = F.col("_prev").isNull() | ~same(F.col("_prev")[value_col], F.col(value_col))
-    marked = marked.withColumn("_start_at", F.when(is_start, F.col(order_col)))
+    marked = marked.withColumn("_start_at", F.when(is_start, F.col(order_col))).checkpoint(eager=True)
     keyed = running_max(marked, keys, order_col, "_start_at", "start")
     first = F.struct(*[value_col, *carry])
     return (keyed.groupBy(*keys, "start")

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart import schemas
+from quotemart.sources.files import scan_headerless_csv, scan_jsonl
 
 RAW_SCHEMAS = {
     "coin_quotes": schemas.RAW_QUOTES,
@@ -58,3 +59,39 @@ class RawTables:
 
     def article_pages(self) -> DataFrame:
         return self.read("article_pages")
+
+
+class RawFiles:
+    """Raw inputs in the crawler's file layout under one folder.
+
+    ``coins/date=YYYY-MM-DD/*.jsonl`` and ``news/date=YYYY-MM-DD/*.jsonl`` hold
+    one JSON object per quote or article under the crawl day, and
+    ``symbols.txt`` is the headerless ``ticker,name`` lookup.  Every day of
+    each tree is read, with the crawl day recovered from the folder names.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder.rstrip("/")
+
+    def coin_quotes(self) -> DataFrame:
+        return scan_jsonl(self.spark, f"{self.folder}/coins", schemas.RAW_QUOTES).select(
+            *schemas.RAW_QUOTES.names)
+
+    def news_articles(self) -> DataFrame:
+        return scan_jsonl(self.spark, f"{self.folder}/news", schemas.RAW_NEWS).select(
+            *schemas.RAW_NEWS.names)
+
+    def coin_symbols(self) -> DataFrame:
+        return scan_headerless_csv(self.spark, f"{self.folder}/symbols.txt", ["coin_id", "coin_name"])
+
+
+def write_raw_files(tables: RawTables, folder: str) -> None:
+    """Lay raw tables out as the crawler's files: JSON lines per crawl day and the CSV lookup."""
+    folder = folder.rstrip("/")
+    for name, sub in (("coin_quotes", "coins"), ("news_articles", "news")):
+        (tables.read(name).repartition("date").write.mode("overwrite").partitionBy("date")
+         .json(f"{folder}/{sub}"))
+    (tables.coin_symbols().coalesce(1).write.mode("overwrite")
+     .option("header", "false").option("ignoreLeadingWhiteSpace", "false")
+     .option("ignoreTrailingWhiteSpace", "false").csv(f"{folder}/symbols.txt"))

@@ -43,7 +43,10 @@ def _staged_news(raw: RawTables) -> DataFrame:
 
 
 def _dims(raw: RawTables, as_of=REPORT_AS_OF):
-    quotes, news = _staged_quotes(raw), _staged_news(raw)
+    # Staging feeds the dimensions and the facts; checkpointing it once keeps
+    # every later branch from recomputing it and cuts the lineage.
+    quotes = _staged_quotes(raw).checkpoint(eager=True)
+    news = _staged_news(raw).checkpoint(eager=True)
     return (quotes, news, dimensions.dim_coin(quotes, as_of),
             dimensions.dim_date(quotes, news), dimensions.dim_source(news))
 

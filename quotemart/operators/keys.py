@@ -3,14 +3,17 @@
 Small key sets (every dimension here: coins, days, outlets) are numbered with
 one global ``row_number`` window over the distinct keys, which Spark runs in a
 single task.  That is only safe below a checked size, so the key set is first
-materialised with a reliable checkpoint and counted.  Above the limit the keys
-are range-partitioned and sorted, each partition is numbered locally from its
-row position, and the cumulative counts of the earlier partitions are added:
-no step ever holds more than one range partition.
+persisted and counted (one job; a lost block is recomputed, and numbering
+distinct keys by their own order gives the same result).  Above the limit the
+keys are range-partitioned, sorted and checkpointed reliably, each partition
+is numbered locally from its row position, and the cumulative counts of the
+earlier partitions are added: no step ever holds more than one range
+partition, and the checkpoint keeps row positions stable across retries.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +36,7 @@ def assign_dense_keys(keys: DataFrame, order_by: list, key_col: str, *,
     ``order_by`` names columns (ascending, NULL first) or gives sort columns.
     Returns the numbered DataFrame and its row count.
     """
-    spark = keys.sparkSession
-    checkpoint_root(spark)
-    keys = keys.checkpoint(eager=True)
+    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
     n = keys.count()
     orderings = _orderings(order_by)
     start_col = start if isinstance(start, Column) else F.lit(start)
@@ -43,6 +44,7 @@ def assign_dense_keys(keys: DataFrame, order_by: list, key_col: str, *,
         numbered = keys.withColumn(
             key_col, (F.row_number().over(Window.orderBy(*orderings)) - 1 + start_col).cast("int"))
         return numbered, n
+    checkpoint_root(keys.sparkSession)
     parts = partitions or max(2, n // 1_000_000)
     ranged = (keys.repartitionByRange(parts, *orderings)
               .sortWithinPartitions(*orderings)

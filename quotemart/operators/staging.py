@@ -101,20 +101,22 @@ def typed_news(raw_news: DataFrame) -> DataFrame:
     )
 
 
-def tagged_news(raw_news: DataFrame, lookup: DataFrame) -> DataFrame:
-    """Every (news row, coin) pair whose lookup name occurs in the title, before dedup."""
-    rows = typed_news(raw_news).where(F.col("title").isNotNull() & F.col("published_at").isNotNull())
-    return find_names(rows, "text", lookup).drop("text", "coin_name")
-
-
 def stage_news(raw_news: DataFrame, lookup: DataFrame) -> DataFrame:
     """Staged news: one row per (coin_id, title, published_at), smallest source kept.
 
-    Syndicated copies of a headline at the same instant collapse to one outlet.
-    The aggregation combines on the map side, so repeated rows never cross the
-    shuffle.
+    The coins a headline names depend on its title alone, so repeated and
+    syndicated rows are first folded to one row per (title, published_at)
+    with the smallest source (combined on the map side), and only those
+    distinct headline instants are tagged; no deduplication is left after
+    the match.
     """
-    return news_survivors(tagged_news(raw_news, lookup))
+    headlines = (typed_news(raw_news)
+                 .where(F.col("title").isNotNull() & F.col("published_at").isNotNull())
+                 .groupBy("title", "published_at").agg(F.min("source").alias("source"))
+                 .withColumn("text", F.lower("title")))
+    return (find_names(headlines, "text", lookup)
+            .withColumn("date", utc_day("published_at"))
+            .select(*NEWS_COLUMNS))
 
 
 def news_survivors(news: DataFrame) -> DataFrame:

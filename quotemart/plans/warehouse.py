@@ -91,13 +91,13 @@ class Warehouse:
         part = PARTITION_COLUMNS.get(table)
         writer = df.write.mode("append")
         if part:
-            writer = df.repartition(part).write.mode("append").partitionBy(part)
+            writer = df.hint("rebalance", part).write.mode("append").partitionBy(part)
         writer.parquet(self.path(table))
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows for; others stay."""
         part = PARTITION_COLUMNS[table]
-        (df.repartition(part).write.mode("overwrite")
+        (df.hint("rebalance", part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(part).parquet(self.path(table)))
 

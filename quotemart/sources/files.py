@@ -38,9 +38,10 @@ def write_partitioned_parquet(df: DataFrame, path: str, partition_col: str = "da
     """Replace a whole table with one folder per ``partition_col`` value.
 
     Rows are rebalanced by the partition column first, so each day is written
-    by a few tasks instead of every task writing a file into every day.
+    by few tasks instead of every task writing a file into every day; adaptive
+    execution splits a large day over several tasks and files.
     """
-    (df.repartition(partition_col)
+    (df.hint("rebalance", partition_col)
        .write.mode("overwrite").partitionBy(partition_col).parquet(path))
 
 

@@ -1,8 +1,10 @@
 """Approximate counts and quantiles with bounded memory per task.
 
 Distinct counts use Spark's HyperLogLog++ (``approx_count_distinct``) with a
-1% relative standard deviation; below a few thousand values it runs in its
-linear-counting range, where small counts come out exact.  Quantiles use the
+1% relative standard deviation.  A sketch can still be off by one for a
+handful of values (two values in one register), so groups whose estimate is
+small are recounted exactly from their own rows, which are few by
+definition; large groups keep the fixed-size sketch.  Quantiles use the
 Greenwald-Khanna sketch of ``percentile_approx``, which returns values that
 occur in the group.  Heavy hitters are counted with map-side combined
 aggregation, so each task holds one counter per coin it sees.
@@ -15,22 +17,45 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import is_number
 from quotemart.functions.text import norm_key
+from quotemart.operators.joins import bounded_broadcast
 from quotemart.operators.staging import STAGED_NEWS_SQL, STAGED_QUOTES_SQL
 
 RSD = 0.01
 QUANTILE_ACCURACY = 10_000
+# Groups estimated below this many distinct values are recounted exactly.
+EXACT_BELOW = 64
+
+
+def approx_distinct(df: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
+    """Distinct ``value`` count per group: a sketch, exact for small groups.
+
+    A NULL group key is a group of its own.
+    """
+    estimates = (df.groupBy(*groups).agg(F.approx_count_distinct(value, RSD).alias("_est"))
+                 .persist())
+    small = bounded_broadcast(estimates.where(F.col("_est") < EXACT_BELOW).select(*groups))
+    on = [df[g].eqNullSafe(small[g]) for g in groups]
+    exact = (df.join(small, on, "left_semi").where(F.col(value).isNotNull())
+             .select(*groups, value).distinct()
+             .groupBy(*groups).agg(F.count(F.lit(1)).alias("_exact")))
+    on = [estimates[g].eqNullSafe(exact[g]) for g in groups]
+    return (estimates.join(exact, on, "left")
+            .select(*[estimates[g] for g in groups],
+                    F.coalesce("_exact", F.when(F.col("_est") < EXACT_BELOW, F.lit(0)),
+                               "_est").cast("long").alias(out)))
 
 
 def approx_distinct_coins_per_source(staged_news: DataFrame) -> DataFrame:
     """Estimated distinct coins per outlet and day (NULL outlet is a group)."""
-    return (staged_news.groupBy("source", "date")
-            .agg(F.approx_count_distinct("coin_id", RSD).alias("coins")))
+    return approx_distinct(staged_news.select("source", "date", "coin_id"), ["source", "date"],
+                           "coin_id", "coins")
 
 
 def approx_distinct_headlines(raw_news: DataFrame) -> DataFrame:
     """Estimated distinct headlines (lower-cased, trimmed) per crawl day."""
-    return (raw_news.where(F.col("title").isNotNull())
-            .groupBy("date").agg(F.approx_count_distinct(norm_key("title"), RSD).alias("titles")))
+    heads = (raw_news.where(F.col("title").isNotNull())
+             .select("date", norm_key("title").alias("headline")))
+    return approx_distinct(heads, ["date"], "headline", "titles")
 
 
 def approx_daily_price_quantiles(staged_quotes: DataFrame) -> DataFrame:

@@ -125,3 +125,15 @@ def test_near_duplicates_match_all_pairs(spark, folder):
     got = {(r[0], r[1]): r[2] for r in jobs.near_duplicate_headlines_job(spark, tables(folder)).collect()}
     assert set(got) == set(expected)
     assert all(abs(got[k] - expected[k]) < 1e-12 for k in got)
+
+
+def test_small_groups_are_exact_and_large_ones_close(spark):
+    from quotemart.operators.sketches import approx_distinct
+
+    small = [(g, v) for g in range(200) for v in range(g % 10 + 1)]
+    large = [(1000, v) for v in range(20000)]
+    df = spark.createDataFrame(small + large + [(None, 1), (None, 2)], "g int, v int")
+    got = {r.g: r.n for r in approx_distinct(df, ["g"], "v", "n").collect()}
+    assert all(got[g] == g % 10 + 1 for g in range(200))
+    assert got[None] == 2 and abs(got[1000] - 20000) <= 0.05 * 20000
+    assert df.select("g").distinct().count() == len(got)

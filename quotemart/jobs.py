@@ -526,3 +526,16 @@ def load_warehouse_jdbc_job(spark: SparkSession, tables_dir: str, url: str | Non
     jdbc_load.load_into_database(wh, db)
     jdbc_load.load_into_database(wh, db)
     return jdbc_load.answer_from_database(db)
+
+
+def reload_recent_news_days_job(spark: SparkSession, tables_dir: str, cutoff: str = NEWS_CUTOFF,
+                                recent_days: int = 3) -> DataFrame:
+    """Recount the latest ``recent_days`` loaded days and all later days of the news fact."""
+    wh = _staged_warehouse(spark, tables_dir)
+    _load_news_through(wh, cutoff)
+    return inc_plan.reload_recent_news_days(wh, recent_days)
+
+
+def feed_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per feed, the delay between publication and first fetch of its entries."""
+    return feeds.feed_latency(_raw(spark, tables_dir).feed_documents())

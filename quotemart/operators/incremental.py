@@ -127,3 +127,22 @@ SELECT f.date_sk, f.coin_sk, f.price, f.volume, f.market_cap
 FROM ({facts.FACT_MARKET_SQL}) f
 WHERE f.date_sk IN (SELECT date_sk FROM ({RELOAD_WINDOW_SQL}) w)
 """
+
+RELOAD_NEWS_WINDOW_SQL = f"""
+SELECT date_sk FROM (
+  SELECT d.date_sk, d.date, CAST(m.mark AS DATE) AS mark_day,
+         row_number() OVER (ORDER BY CASE WHEN d.date <= CAST(m.mark AS DATE) THEN d.date END
+                            DESC NULLS LAST) AS recent
+  FROM ({facts.DIM_DATE_SQL}) d CROSS JOIN ({NEWS_HIGH_WATER_MARK_SQL}) m) w
+WHERE mark_day IS NULL OR date > mark_day OR (date <= mark_day AND recent <= 3)
+"""
+
+RELOAD_RECENT_NEWS_DAYS_SQL = f"""
+SELECT t.date_sk, t.coin_sk, t.source_sk, t.published_at, t.news_count
+FROM ({TARGET_NEWS_SQL}) t
+WHERE t.date_sk NOT IN (SELECT date_sk FROM ({RELOAD_NEWS_WINDOW_SQL}) w)
+UNION ALL
+SELECT f.date_sk, f.coin_sk, f.source_sk, f.published_at, f.news_count
+FROM ({facts.FACT_NEWS_INSTANT_SQL}) f
+WHERE f.date_sk IN (SELECT date_sk FROM ({RELOAD_NEWS_WINDOW_SQL}) w)
+"""

@@ -82,3 +82,22 @@ def merge_dimensions(wh: Warehouse, as_of=None) -> None:
     wh.replace("dim_coin", dimensions.merge_dim_coin(wh.read_or_empty("dim_coin"), quotes, as_of))
     wh.replace("dim_date", dimensions.merge_dim_date(wh.read_or_empty("dim_date"), quotes, news))
     wh.replace("dim_source", dimensions.merge_dim_source(wh.read_or_empty("dim_source"), news))
+
+
+def reload_recent_news_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
+    """Recount the instant news fact for the latest loaded days and every later day.
+
+    The window is the ``recent_days`` latest calendar days on or before the
+    UTC day of the news mark, plus all later days.  Their rows are recounted
+    from all staged news, late files included, and replace those days'
+    partitions; earlier days are not touched.  Returns the fact.
+    """
+    mark = news_mark(wh)
+    dim_date = wh.read("dim_date")
+    window = incremental.reload_window(dim_date, mark.date() if mark is not None else None, recent_days)
+    rebuilt = (facts.fact_news_instant(wh.read("staged/news"), wh.read("dim_coin"), dim_date,
+                                       wh.read("dim_source"))
+               .join(bounded_broadcast(window), "date_sk", "left_semi")
+               .select(*facts.FACT_NEWS_INSTANT_COLUMNS))
+    wh.replace_partitions("fact_news_instant", rebuilt)
+    return wh.read("fact_news_instant")

@@ -88,3 +88,26 @@ def test_collect_daily_news_rows(spark, folder):
     assert got.columns == ["fetch_id", "entry_pos", "domain", "title", "url", "content", "published",
                            "source", "date"]
     assert _rows([tuple(r) for r in got.collect()]) == _rows(expected)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_feed_latency(spark, folder):
+    docs = _docs(folder)
+    fetched = dict(zip(docs.fetch_id, docs.fetched_at))
+    seen = {}
+    for fetch_id, pos, source, title, url, at, off in ref.feed_entries(zip(docs.fetch_id, docs.feed_url, docs.body)):
+        if url is None or at is None:
+            continue
+        f = fetched[fetch_id].tz_convert("UTC").tz_localize(None).to_pydatetime()
+        p, first = seen.get((source, url), (at, f))
+        seen[(source, url)] = (min(p, at), min(first, f))
+    per_feed = {}
+    for (source, _), (p, f) in seen.items():
+        per_feed.setdefault(source, []).append((f - p).total_seconds() / 3600)
+    got = {r.feed_url: r for r in jobs.feed_latency_job(spark, tables(folder)).collect()}
+    assert got.keys() == per_feed.keys()
+    for feed, hours in per_feed.items():
+        r = got[feed]
+        assert r.entries == len(hours) and r.late_entries == sum(h > 24 for h in hours)
+        assert abs(r.avg_latency_hours - sum(hours) / len(hours)) < 1e-6
+        assert abs(r.max_latency_hours - max(hours)) < 1e-6

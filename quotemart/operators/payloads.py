@@ -143,12 +143,13 @@ def watch_list_coverage(watch_list: DataFrame, catalog_responses: DataFrame) ->
                     (F.count(F.lit(1)).over(by_id) > 1).alias("repeated")))
 
 
-# Reference SQL (DuckDB) over the raw tables.
+# Reference SQL (DuckDB) over the raw tables.  Fetch times are returned as
+# UTC wall-clock TIMESTAMP values, like Spark's timestamps in a UTC session.
 
 def _elements_sql(table: str) -> str:
     return f"""
 SELECT response_id, fetched_at, CAST(pos AS INTEGER) AS pos, e
-FROM (SELECT response_id, fetched_at,
+FROM (SELECT response_id, CAST(fetched_at AT TIME ZONE 'UTC' AS TIMESTAMP) AS fetched_at,
              unnest(CAST(json_extract(body, '$[*]') AS JSON[])) AS e,
              unnest(range(1, CAST(json_array_length(body) AS BIGINT) + 1)) AS pos
       FROM {table}
@@ -184,8 +185,8 @@ FROM ({MARKET_ELEMENTS_SQL}) m
 COLLECT_MARKET_SNAPSHOT_SQL = f"""
 SELECT response_id, pos, symbol, name, current_price AS price, fully_diluted_valuation,
        total_volume, high_24h, low_24h, circulating_supply, total_supply, max_supply, ath,
-       strftime(fetched_at AT TIME ZONE 'UTC', '%Y-%m-%dT%H:%M:%S.%f') AS time_key,
-       CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS date
+       strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') AS time_key,
+       CAST(fetched_at AS DATE) AS date
 FROM ({PARSE_MARKET_PAYLOAD_SQL}) p
 """
 

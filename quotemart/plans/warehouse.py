@@ -38,6 +38,7 @@ TABLE_SCHEMAS = {
     "latest_quote": schemas.LATEST_QUOTE,
     "stream/hourly_headlines": schemas.HOURLY_HEADLINES,
     "stream/quote_windows": schemas.QUOTE_WINDOWS,
+    "stream/staged_quotes": schemas.STREAM_STAGED_QUOTES,
 }
 
 
@@ -45,7 +46,7 @@ TABLE_SCHEMAS = {
 # is kept per date key so that reloading recent days rewrites only those days.
 PARTITION_COLUMNS = {"staged/quotes": "date", "staged/news": "date", "fact_market": "date_sk",
                      "fact_news_instant": "date_sk", "stream/hourly_headlines": "date",
-                     "stream/quote_windows": "date"}
+                     "stream/quote_windows": "date", "stream/staged_quotes": ("date", "hour")}
 
 
 @dataclass
@@ -78,28 +79,32 @@ class Warehouse:
         """The table, or None when it was never written."""
         return self.read(table) if self.exists(table) else None
 
+    def partition_columns(self, table: str) -> list[str]:
+        part = PARTITION_COLUMNS.get(table)
+        return [] if part is None else ([part] if isinstance(part, str) else list(part))
+
     def overwrite(self, table: str, df: DataFrame) -> None:
         """Replace the whole table."""
-        part = PARTITION_COLUMNS.get(table)
+        part = self.partition_columns(table)
         if part:
-            write_partitioned_parquet(df, self.path(table), part)
+            write_partitioned_parquet(df, self.path(table), *part)
         else:
             write_parquet(df, self.path(table), "overwrite")
 
     def append(self, table: str, df: DataFrame) -> None:
         """Add rows; the table is created when absent."""
-        part = PARTITION_COLUMNS.get(table)
+        part = self.partition_columns(table)
         writer = df.write.mode("append")
         if part:
-            writer = df.hint("rebalance", part).write.mode("append").partitionBy(part)
+            writer = df.hint("rebalance", *part).write.mode("append").partitionBy(*part)
         writer.parquet(self.path(table))
 
     def replace_partitions(self, table: str, df: DataFrame) -> None:
         """Replace only the partitions that ``df`` has rows for; others stay."""
-        part = PARTITION_COLUMNS[table]
-        (df.hint("rebalance", part).write.mode("overwrite")
+        part = self.partition_columns(table)
+        (df.hint("rebalance", *part).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part).parquet(self.path(table)))
+         .partitionBy(*part).parquet(self.path(table)))
 
     def replace(self, table: str, df: DataFrame) -> None:
         """Overwrite a table with rows computed from the table itself.

@@ -63,6 +63,10 @@ FACT_NEWS_INSTANT = _struct(("date_sk", I), ("coin_sk", I), ("source_sk", I),
 LATEST_QUOTE = _struct(("coin_id", S), ("name", S), ("price", D), ("market_cap", D), ("volume", D),
                        ("timestamp", TS))
 
+# Staged quotes kept by a stream: also partitioned by UTC hour, so a late file
+# rewrites only the hours it touches.
+STREAM_STAGED_QUOTES = T.StructType(STAGED_QUOTES.fields + [T.StructField("hour", I, True)])
+
 HOURLY_HEADLINES = _struct(("window_start", TS), ("window_end", TS), ("coin_id", S), ("headlines", L),
                            ("date", DT))
 

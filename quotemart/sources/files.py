@@ -34,15 +34,16 @@ def scan_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, partition_col: str = "date") -> None:
-    """Replace a whole table with one folder per ``partition_col`` value.
+def write_partitioned_parquet(df: DataFrame, path: str, *partition_cols: str) -> None:
+    """Replace a whole table with one folder per value of the partition columns.
 
-    Rows are rebalanced by the partition column first, so each day is written
+    Rows are rebalanced by the partition columns first, so each day is written
     by few tasks instead of every task writing a file into every day; adaptive
     execution splits a large day over several tasks and files.
     """
-    (df.hint("rebalance", partition_col)
-       .write.mode("overwrite").partitionBy(partition_col).parquet(path))
+    cols = partition_cols or ("date",)
+    (df.hint("rebalance", *cols)
+       .write.mode("overwrite").partitionBy(*cols).parquet(path))
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:

@@ -6,8 +6,9 @@ or more files per micro-batch, oldest first.  Every micro-batch is applied
 with ``foreachBatch``:
 
 1. the batch is staged by the batch rules, then merged with the stored
-   staged rows of the same days by the same survivor rule, so a better row
-   arriving later replaces the earlier survivor;
+   staged rows of the same partitions (days; for quotes, days and hours) by
+   the same survivor rule, so a better row arriving later replaces the
+   earlier survivor;
 2. tables derived from staging are recomputed for the days the batch
    touched and replace only those days' partitions.
 
@@ -41,23 +42,54 @@ def raw_stream(spark: SparkSession, landing_dir: str, schema, fmt: str = "json",
     return reader.load(landing_dir)
 
 
-def _days(df: DataFrame, col: str = "date") -> list[_dt.date]:
-    """Distinct days of a micro-batch (a handful per batch)."""
-    return sorted(r[0] for r in df.select(col).distinct().collect() if r[0] is not None)
+STAGED_QUOTES_TABLE = "stream/staged_quotes"
 
 
-def _merge_days(wh: Warehouse, table: str, fresh: DataFrame, survivors, days) -> None:
-    stored = wh.read_or_empty(table).where(F.col("date").isin(days))
+def _partitions(df: DataFrame, cols: list[str]) -> list[tuple]:
+    """Distinct partition values of a micro-batch (a handful per batch)."""
+    return sorted(tuple(r) for r in df.select(*cols).distinct().collect() if r[0] is not None)
+
+
+def _in_partitions(cols: list[str], values: list[tuple]) -> F.Column:
+    """A predicate on partition columns that prunes to exactly ``values``."""
+    cond = F.lit(False)
+    for v in values:
+        one = F.lit(True)
+        for c, x in zip(cols, v):
+            one = one & (F.col(c) == F.lit(x))
+        cond = cond | one
+    return cond
+
+
+def _merge(wh: Warehouse, table: str, fresh: DataFrame, survivors) -> list[_dt.date]:
+    """Re-apply ``survivors`` to the stored and fresh rows of the touched partitions."""
+    cols = wh.partition_columns(table)
+    touched = _partitions(fresh, cols)
+    if not touched:
+        return []
+    stored = wh.read_or_empty(table).where(_in_partitions(cols, touched))
     merged = survivors(stored.unionByName(fresh.select(*stored.columns)))
     wh.replace_partitions(table, merged.checkpoint(eager=True))
+    return sorted({t[0] for t in touched})
+
+
+def with_hour(quotes: DataFrame) -> DataFrame:
+    return quotes.withColumn("hour", F.hour("timestamp"))
+
+
+def staged_quotes_of_stream(wh: Warehouse) -> DataFrame:
+    """The staged quotes a stream keeps, without its hour partition column."""
+    return wh.read_or_empty(STAGED_QUOTES_TABLE).select(*staging.QUOTE_COLUMNS)
 
 
 def upsert_staged_quotes(wh: Warehouse, raw_batch: DataFrame) -> list[_dt.date]:
-    """Merge one batch of raw quotes into the staged quotes; returns the days touched."""
-    fresh = staging.stage_quotes(raw_batch).persist()
-    days = _days(fresh)
-    if days:
-        _merge_days(wh, "staged/quotes", fresh, staging.quote_survivors, days)
+    """Merge one batch of raw quotes into the stream's staged quotes; returns the days touched.
+
+    Only the (day, hour) partitions holding the batch's instants are rewritten.
+    """
+    fresh = with_hour(staging.stage_quotes(raw_batch)).persist()
+    days = _merge(wh, STAGED_QUOTES_TABLE, fresh,
+                  lambda rows: with_hour(staging.quote_survivors(rows)))
     fresh.unpersist()
     return days
 
@@ -65,9 +97,7 @@ def upsert_staged_quotes(wh: Warehouse, raw_batch: DataFrame) -> list[_dt.date]:
 def upsert_staged_news(wh: Warehouse, raw_batch: DataFrame, lookup: DataFrame) -> list[_dt.date]:
     """Tag one batch of raw news and merge it into the staged news; returns the days touched."""
     fresh = staging.stage_news(raw_batch, lookup).persist()
-    days = _days(fresh)
-    if days:
-        _merge_days(wh, "staged/news", fresh, staging.news_survivors, days)
+    days = _merge(wh, "staged/news", fresh, staging.news_survivors)
     fresh.unpersist()
     return days
 
@@ -114,7 +144,7 @@ def refresh_quote_windows(wh: Warehouse, days) -> None:
     """Windows starting on a touched day or the day before, from the rows they cover."""
     starts = sorted(set(days) | set(_shift(days, -1)))
     covered = sorted(set(starts) | set(_shift(starts, 1)))
-    staged = wh.read("staged/quotes").where(F.col("date").isin(covered))
+    staged = staged_quotes_of_stream(wh).where(F.col("date").isin(covered))
     wh.replace_partitions("stream/quote_windows",
                           quote_windows(staged).where(F.col("date").isin(starts)))
 
@@ -139,7 +169,7 @@ def _run(stream: DataFrame, apply_batch, checkpoint_dir: str, available_now: boo
 def stream_stage_market(spark: SparkSession, landing_dir: str, wh: Warehouse, checkpoint_dir: str,
                         fmt: str = "json", available_now: bool = True,
                         files_per_batch: int | None = 1):
-    """Keep ``staged/quotes`` equal to batch staging of every raw quote file seen."""
+    """Keep the stream's staged quotes equal to batch staging of every raw quote file seen."""
     use_utc(spark)
     return _run(raw_stream(spark, landing_dir, schemas.RAW_QUOTES, fmt, files_per_batch),
                 lambda batch, _id: upsert_staged_quotes(wh, batch), checkpoint_dir, available_now)

@@ -8,6 +8,8 @@ on the map side.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,24 @@ FACT_NEWS_DAILY_COLUMNS = ["date_sk", "coin_sk", "source_sk", "news_count"]
 FACT_NEWS_INSTANT_COLUMNS = ["date_sk", "coin_sk", "source_sk", "published_at", "news_count"]
 
 
+@dataclass
+class DimensionKeys:
+    """Natural-to-surrogate key lookups, each size-checked once for broadcast."""
+
+    coin: DataFrame
+    date: DataFrame
+    source: DataFrame | None = None
+
+
+def dimension_keys(dim_coin: DataFrame, dim_date: DataFrame,
+                   dim_source: DataFrame | None = None) -> DimensionKeys:
+    """Key lookups of the active coins, the calendar and the sources."""
+    return DimensionKeys(
+        bounded_broadcast(active(dim_coin).select("coin_id", "coin_sk")),
+        bounded_broadcast(dim_date.select("date", "date_sk")),
+        None if dim_source is None else bounded_broadcast(dim_source.select("source", "source_sk")))
+
+
 def daily_last_quotes(staged_quotes: DataFrame) -> DataFrame:
     """Per (coin_id, date): the quote with the latest timestamp, no averaging."""
     return (staged_quotes.groupBy("coin_id", "date")
@@ -28,41 +48,39 @@ def daily_last_quotes(staged_quotes: DataFrame) -> DataFrame:
             .select("coin_id", "date", "_q.price", "_q.volume", "_q.market_cap", "_q.timestamp"))
 
 
-def fact_market(staged_quotes: DataFrame, dim_coin: DataFrame, dim_date: DataFrame) -> DataFrame:
+def fact_market(staged_quotes: DataFrame, dim_coin: DataFrame, dim_date: DataFrame,
+                keys: DimensionKeys | None = None) -> DataFrame:
     """One row per (date_sk, coin_sk): the day's last price, volume and market cap."""
-    coins = bounded_broadcast(active(dim_coin).select("coin_id", "coin_sk"))
-    dates = bounded_broadcast(dim_date.select("date", "date_sk"))
+    keys = keys or dimension_keys(dim_coin, dim_date)
     return (daily_last_quotes(staged_quotes)
-            .join(coins, "coin_id").join(dates, "date")
+            .join(keys.coin, "coin_id").join(keys.date, "date")
             .select(*FACT_MARKET_COLUMNS))
 
 
 def counted_news(staged_news: DataFrame, dim_coin: DataFrame, dim_date: DataFrame,
-                 dim_source: DataFrame) -> DataFrame:
+                 dim_source: DataFrame, keys: DimensionKeys | None = None) -> DataFrame:
     """Staged news rows whose coin, day and source are dimension members.
 
     The source join is an equality, so NULL-source rows never count even
     though NULL has a member.
     """
-    coins = bounded_broadcast(active(dim_coin).select("coin_id", "coin_sk"))
-    dates = bounded_broadcast(dim_date.select("date", "date_sk"))
-    sources = bounded_broadcast(dim_source.select("source", "source_sk"))
-    return (staged_news.join(coins, "coin_id").join(dates, "date").join(sources, "source")
+    keys = keys or dimension_keys(dim_coin, dim_date, dim_source)
+    return (staged_news.join(keys.coin, "coin_id").join(keys.date, "date").join(keys.source, "source")
             .select("date_sk", "coin_sk", "source_sk", "published_at"))
 
 
 def fact_news_daily(staged_news: DataFrame, dim_coin: DataFrame, dim_date: DataFrame,
-                    dim_source: DataFrame) -> DataFrame:
+                    dim_source: DataFrame, keys: DimensionKeys | None = None) -> DataFrame:
     """Counted headlines per (date_sk, coin_sk, source_sk); no zero rows."""
-    return (counted_news(staged_news, dim_coin, dim_date, dim_source)
+    return (counted_news(staged_news, dim_coin, dim_date, dim_source, keys)
             .groupBy("date_sk", "coin_sk", "source_sk")
             .agg(F.count(F.lit(1)).alias("news_count")))
 
 
 def fact_news_instant(staged_news: DataFrame, dim_coin: DataFrame, dim_date: DataFrame,
-                      dim_source: DataFrame) -> DataFrame:
+                      dim_source: DataFrame, keys: DimensionKeys | None = None) -> DataFrame:
     """Counted headlines per day, coin, source and publication instant."""
-    return (counted_news(staged_news, dim_coin, dim_date, dim_source)
+    return (counted_news(staged_news, dim_coin, dim_date, dim_source, keys)
             .groupBy("date_sk", "coin_sk", "source_sk", "published_at")
             .agg(F.count(F.lit(1)).alias("news_count")))
 

@@ -138,9 +138,10 @@ def build_facts(wh: Warehouse) -> None:
     """
     quotes, news = wh.read("staged/quotes"), wh.read("staged/news")
     coin, date, source = wh.read("dim_coin"), wh.read("dim_date"), wh.read("dim_source")
-    wh.overwrite("fact_market", facts.fact_market(quotes, coin, date))
-    wh.overwrite("fact_news_daily", facts.fact_news_daily(news, coin, date, source))
-    wh.overwrite("fact_news_instant", facts.fact_news_instant(news, coin, date, source))
+    keys = facts.dimension_keys(coin, date, source)
+    wh.overwrite("fact_market", facts.fact_market(quotes, coin, date, keys))
+    wh.overwrite("fact_news_daily", facts.fact_news_daily(news, coin, date, source, keys))
+    wh.overwrite("fact_news_instant", facts.fact_news_instant(news, coin, date, source, keys))
 
 
 def answer(wh: Warehouse) -> DataFrame:

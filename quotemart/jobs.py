@@ -304,6 +304,11 @@ def headline_counts_by_weekday_job(spark: SparkSession, tables_dir: str) -> Data
     return analytics.headline_counts_by_weekday(_staged_news(_raw(spark, tables_dir)))
 
 
+def coin_news_volume_anomalies_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin-days with a burst of headlines against the trailing week."""
+    return analytics.coin_news_volume_anomalies(_staged_news(_raw(spark, tables_dir)))
+
+
 def coin_first_mention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First news mention of each coin against its first quote."""
     raw = _raw(spark, tables_dir)

@@ -132,6 +132,25 @@ def coin_first_mention(staged_news: DataFrame, staged_quotes: DataFrame) -> Data
                     hours_between("first_quote", "first_mention").alias("lead_hours")))
 
 
+def coin_news_volume_anomalies(staged_news: DataFrame, min_headlines: int = 3,
+                               ratio: float = 3.0, days: int = 7) -> DataFrame:
+    """Coin-days with a burst of headlines against the coin's trailing average.
+
+    ``baseline`` is the mean daily headline count over the ``days`` calendar
+    days before, days without headlines counting as zero.  A coin-day is
+    reported when it has at least ``min_headlines`` and either no headline in
+    the trailing window or at least ``ratio`` times the baseline.
+    """
+    daily = staged_news.groupBy("coin_id", "date").agg(F.count(F.lit(1)).alias("headlines"))
+    w = Window.partitionBy("coin_id").orderBy(F.unix_date("date")).rangeBetween(-days, -1)
+    baseline = F.coalesce(F.sum("headlines").over(w), F.lit(0)) / F.lit(float(days))
+    return (daily.withColumn("baseline", baseline)
+            .withColumn("ratio", F.when(F.col("baseline") > 0, F.col("headlines") / F.col("baseline")))
+            .where((F.col("headlines") >= min_headlines)
+                   & (F.col("ratio").isNull() | (F.col("ratio") >= ratio)))
+            .select("coin_id", "date", "headlines", "baseline", "ratio"))
+
+
 def headline_price_reaction(coin_days: DataFrame) -> DataFrame:
     """Each coin-day's headline count next to the price move to its next quoted day.
 
@@ -263,3 +282,17 @@ FROM (SELECT coin_id, date, news_count, price,
       FROM ({REFRESH_WAREHOUSE_SQL}) r) x
 WHERE news_count IS NOT NULL
 """
+
+COIN_NEWS_VOLUME_ANOMALIES_SQL = f"""
+WITH daily AS (SELECT coin_id, date, count(*) AS headlines FROM ({STAGED_NEWS_SQL}) n GROUP BY 1, 2),
+scored AS (
+  SELECT a.coin_id, a.date, a.headlines,
+         coalesce(sum(b.headlines), 0) / 7.0 AS baseline
+  FROM daily a LEFT JOIN daily b
+    ON b.coin_id = a.coin_id AND b.date BETWEEN a.date - INTERVAL 7 DAY AND a.date - INTERVAL 1 DAY
+  GROUP BY 1, 2, 3)
+SELECT coin_id, date, headlines, baseline,
+       CASE WHEN baseline > 0 THEN headlines / baseline END AS ratio
+FROM scored
+WHERE headlines >= 3 AND (baseline = 0 OR headlines / baseline >= 3.0)
+"""

@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.operators.joins import bounded_broadcast
+
 NON_WORD = r"[^\p{L}\p{Nd}]+"
 MIN_WORDS = 3
 THRESHOLD = 0.9
@@ -48,7 +50,9 @@ def near_duplicate_headlines(raw_news: DataFrame, threshold: float = THRESHOLD)
     heads = headline_words(raw_news)
     tokens = heads.select("headline", F.explode("words").alias("word"))
     freq = tokens.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
-    ranked = (tokens.join(freq, "word")
+    # The vocabulary is far smaller than the token stream; shipping it (after
+    # a size check) keeps common words from becoming hot join keys.
+    ranked = (tokens.join(bounded_broadcast(freq), "word")
               .groupBy("headline")
               .agg(F.array_sort(F.collect_list(F.struct("df", "word"))).alias("_ranked")))
     ranked = ranked.withColumns({"words": F.transform("_ranked", lambda x: x["word"]),

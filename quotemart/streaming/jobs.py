@@ -126,8 +126,8 @@ def quote_windows(staged_quotes: DataFrame) -> DataFrame:
 
 def price_move_alerts(windows: DataFrame, threshold: float = 0.10) -> DataFrame:
     """Windows with two or more quotes whose price range is at least ``threshold``."""
-    return (windows.where((F.col("quotes") >= 2) & (F.col("min_price") > 0)
-                          & (F.col("max_price") / F.col("min_price") - 1 >= threshold))
+    moved = F.when(F.col("min_price") > 0, F.col("max_price") / F.col("min_price") - 1 >= threshold)
+    return (windows.where((F.col("quotes") >= 2) & F.coalesce(moved, F.lit(False)))
             .select("coin_id", "window_start", "window_end", "quotes", "min_price", "max_price"))
 
 

@@ -201,9 +201,9 @@ def incremental_fact_news_job(spark: SparkSession, tables_dir: str,
 
 
 def incremental_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Marks, then both increments into an empty fact set; returns the market fact."""
+    """Member upserts, marks, then both increments into an empty fact set; returns the market fact."""
     wh = _staged_warehouse(spark, tables_dir)
-    inc_plan.incremental_load(wh)
+    inc_plan.incremental_load(wh, REPORT_AS_OF)
     return wh.read("fact_market")
 
 

@@ -51,8 +51,14 @@ def load_news_increment(wh: Warehouse) -> DataFrame:
                                increment.select(*facts.FACT_NEWS_INSTANT_COLUMNS))
 
 
-def incremental_load(wh: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """Both increments, market first; returns the appended rows of each."""
+def incremental_load(wh: Warehouse, as_of=None, merge_members: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Upsert new dimension members, then both increments, market first.
+
+    Existing surrogate keys never change, so facts already loaded keep
+    pointing at the right members.  Returns the appended rows of each fact.
+    """
+    if merge_members:
+        merge_dimensions(wh, as_of)
     return load_market_increment(wh), load_news_increment(wh)
 
 

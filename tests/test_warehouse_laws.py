@@ -128,3 +128,18 @@ def test_full_refresh_twice_leaves_tables_identical(spark, tmp_path):
     second = rows(wp.refresh_warehouse(Raw(), wh, AS_OF), ["coin_id", "date", "price", "news_count"])
     assert first == second
     assert tables == {t: rows(wh.read(t), wh.read(t).columns) for t in tables}
+
+
+def test_merging_dimensions_keeps_keys_and_is_idempotent(spark):
+    wh = staged_warehouse(spark)
+    before = {t: rows(wh.read(t), wh.read(t).columns) for t in ("dim_coin", "dim_date", "dim_source")}
+    inc.merge_dimensions(wh, "2024-04-09 00:00:00")
+    assert {t: rows(wh.read(t), wh.read(t).columns) for t in before} == before
+    late = list(RAW_QUOTES) + [("aab", "Late", "1", "1", "1", None, None, None, None, None, None,
+                                "2024-04-05T08:00:00", D(2024, 4, 5))]
+    wh.overwrite("staged/quotes", staging.stage_quotes(spark.createDataFrame(late, schemas.RAW_QUOTES)))
+    market, _ = inc.incremental_load(wh, "2024-04-09 00:00:00")
+    coins = rows(wh.read("dim_coin"), ["coin_id", "coin_sk"])
+    assert coins == [("aaa", 1), ("aab", 3), ("bbb", 2)]
+    assert rows(wh.read("dim_date"), ["date", "date_sk"])[-1] == (D(2024, 4, 5), 4)
+    assert (4, 3, 1.0, 1.0, 1.0) in rows(market, facts.FACT_MARKET_COLUMNS)

@@ -58,7 +58,20 @@ def duck_rows(con, sql: str) -> tuple[list[str], list]:
     return rel.columns, _rows(rel.fetchall())
 
 
+DUCK_TYPES = {"VARCHAR": "string", "DOUBLE": "double", "BIGINT": "bigint", "INTEGER": "int",
+              "DATE": "date", "TIMESTAMP": "timestamp", "BOOLEAN": "boolean",
+              "VARCHAR[]": "array<string>"}
+
+
+def assert_same_types(df, con, sql: str) -> None:
+    rel = con.sql(sql)
+    want = [DUCK_TYPES.get(str(t), str(t)) for t in rel.types]
+    got = [f.dataType.simpleString() for f in df.schema.fields]
+    assert got == want, list(zip(df.columns, got, want))
+
+
 def assert_same(df, con, sql: str, columns: list[str] | None = None) -> None:
+    assert_same_types(df, con, sql)
     s_cols, s_rows = spark_rows(df)
     d_cols, d_rows = duck_rows(con, sql)
     assert s_cols == d_cols, (s_cols, d_cols)

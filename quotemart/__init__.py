@@ -6,5 +6,3 @@ dimensions with daily market and news-count facts is built in full or
 incrementally.  Every job is a DataFrame plan; the session, paths and clock are
 parameters.
 """
-
-__all__ = ["session"]

@@ -42,13 +42,14 @@ def _staged_news(raw: RawTables) -> DataFrame:
     return staging.stage_news(raw.news_articles(), symbol_lookup(raw.coin_symbols()))
 
 
-def _dims(raw: RawTables, as_of=REPORT_AS_OF):
+def _dims(raw: RawTables, as_of=REPORT_AS_OF, with_source: bool = True):
     # Staging feeds the dimensions and the facts; checkpointing it once keeps
     # every later branch from recomputing it and cuts the lineage.
     quotes = _staged_quotes(raw).checkpoint(eager=True)
     news = _staged_news(raw).checkpoint(eager=True)
+    source = dimensions.dim_source(news) if with_source else None
     return (quotes, news, dimensions.dim_coin(quotes, as_of),
-            dimensions.dim_date(quotes, news), dimensions.dim_source(news))
+            dimensions.dim_date(quotes, news), source)
 
 
 def symbol_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +97,7 @@ def dim_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fact_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily market fact from all staged quotes."""
-    quotes, _, coin, date, _ = _dims(_raw(spark, tables_dir))
+    quotes, _, coin, date, _ = _dims(_raw(spark, tables_dir), with_source=False)
     return facts.fact_market(quotes, coin, date)
 
 

@@ -143,3 +143,20 @@ def test_merging_dimensions_keeps_keys_and_is_idempotent(spark):
     assert coins == [("aaa", 1), ("aab", 3), ("bbb", 2)]
     assert rows(wh.read("dim_date"), ["date", "date_sk"])[-1] == (D(2024, 4, 5), 4)
     assert (4, 3, 1.0, 1.0, 1.0) in rows(market, facts.FACT_MARKET_COLUMNS)
+
+
+def test_unreadable_target_is_an_error_not_a_missing_mark(spark):
+    import os
+
+    import pytest
+
+    wh = staged_warehouse(spark)
+    wp.build_facts(wh)
+    # Made-up corruption: a file that is not Parquet inside the loaded fact.
+    folder = wh.path("fact_market")
+    local = folder[len("file:"):] if folder.startswith("file:") else folder
+    part = sorted(d for d in os.listdir(local) if d.startswith("date_sk="))[0]
+    with open(os.path.join(local, part, "part-corrupt.parquet"), "w") as f:
+        f.write("not parquet")
+    with pytest.raises(Exception):
+        inc.market_mark(wh)

@@ -4,7 +4,8 @@ Each job reads the raw tables it needs from ``tables_dir`` (one
 ``<name>.parquet`` per table), runs the operators and returns the result.
 Jobs whose purpose is to write tables do so under a fresh folder inside the
 session's checkpoint folder and return what they wrote, read back.  Report
-parameters default to the values used by the tests.
+parameters (``as_of``, load cutoffs, window sizes) have fixed defaults, so a
+rerun over the same tables gives the same result.
 """
 
 from __future__ import annotations

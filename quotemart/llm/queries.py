@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemart.llm.domain_score import domain_scores
 from quotemart.llm.exact_dedup import exact_duplicates
+from quotemart.llm.quality import quality_verdicts
 from quotemart.llm.shingle_join import similar_documents
 from quotemart.llm.tables import read_table
 
@@ -21,3 +23,15 @@ def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document with its group of nearly equal texts: 90 % of the three-word shingles in common."""
     return similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
+
+
+def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much closer each document is to the documents labelled good than to all documents."""
+    documents, labels = (read_table(spark, tables_dir, x) for x in ("documents", "labels"))
+    good = documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
+    return domain_scores(documents, good)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality measures of each document and whether it stays."""
+    return quality_verdicts(read_table(spark, tables_dir, "documents"))

@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.llm.domain_score import domain_scores
 from quotemart.llm.exact_dedup import exact_duplicates
+from quotemart.llm.extraction import extract_pages
+from quotemart.llm.mixing import mixed_order
 from quotemart.llm.quality import quality_verdicts
 from quotemart.llm.shingle_join import similar_documents
 from quotemart.llm.tables import read_table
@@ -35,3 +37,13 @@ def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality measures of each document and whether it stays."""
     return quality_verdicts(read_table(spark, tables_dir, "documents"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in a mixture that flattens the sources' sizes."""
+    return mixed_order(read_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_pages(read_table(spark, tables_dir, "pages"))

@@ -15,6 +15,8 @@ from quotemart.llm.mixing import mixed_order
 from quotemart.llm.quality import quality_verdicts
 from quotemart.llm.shingle_join import similar_documents
 from quotemart.llm.tables import read_table
+from quotemart.llm.toxicity import toxicity_scores
+from quotemart.llm.warc import archive_pages
 
 
 def exact_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,3 +49,13 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of each web page."""
     return extract_pages(read_table(spark, tables_dir, "pages"))
+
+
+def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each web page as it comes back from its WARC archive."""
+    return archive_pages(read_table(spark, tables_dir, "pages"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's toxicity score, learnt from three quarters of the labels."""
+    return toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))

@@ -12,6 +12,7 @@ from quotemart.llm.domain_score import domain_scores
 from quotemart.llm.exact_dedup import exact_duplicates
 from quotemart.llm.extraction import extract_pages
 from quotemart.llm.mixing import mixed_order
+from quotemart.llm.personal_data import personal_data
 from quotemart.llm.quality import quality_verdicts
 from quotemart.llm.shingle_join import similar_documents
 from quotemart.llm.tables import read_table
@@ -59,3 +60,8 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's toxicity score, learnt from three quarters of the labels."""
     return toxicity_scores(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spans of personal data in each document."""
+    return personal_data(read_table(spark, tables_dir, "documents"))

@@ -6,6 +6,8 @@ the operator's full result with production parameters.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.llm.domain_score import domain_scores
@@ -13,6 +15,7 @@ from quotemart.llm.exact_dedup import exact_duplicates
 from quotemart.llm.extraction import extract_pages
 from quotemart.llm.mixing import mixed_order
 from quotemart.llm.personal_data import personal_data
+from quotemart.llm.pieces import encode_documents
 from quotemart.llm.quality import quality_verdicts
 from quotemart.llm.shingle_join import similar_documents
 from quotemart.llm.tables import read_table
@@ -65,3 +68,13 @@ def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Spans of personal data in each document."""
     return personal_data(read_table(spark, tables_dir, "documents"))
+
+
+def model_file() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids."""
+    return encode_documents(read_table(spark, tables_dir, "documents"), model_file())

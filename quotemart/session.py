@@ -42,19 +42,14 @@ def use_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Raises if the session names none: jobs that cut lineage or keep state must
-    not fall back to a folder that only one machine can see.
+    If the session names none, a folder on Hadoop's default file system, which
+    all machines of a cluster share; in local mode it is on the local disk.
     """
     sc = spark.sparkContext
-    root = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-        if root:
-            sc.setCheckpointDir(root)
-            root = sc.getCheckpointDir() or root
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
-    return root.rstrip("/")
+    if not sc.getCheckpointDir():
+        default = sc._jsc.hadoopConfiguration().get("fs.defaultFS", "file:///").rstrip("/")
+        sc.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{default}/tmp/checkpoints")
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def work_folder(spark: SparkSession, name: str) -> str:

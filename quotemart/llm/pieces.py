@@ -136,8 +136,8 @@ class Vocabulary:
             open_pairs = open_pairs[rest]
         return stands
 
-    def encode_equal(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of words that all have the same number of characters."""
+    def encode_equal(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Piece ids, word after word, of words that all have the same number of characters, and how many each has."""
         size, rows = len(words[0]), np.arange(len(words))
         chars = np.frombuffer("".join(words).encode("utf-32-le"), dtype="<u4").reshape(len(words), size)
         powers = _powers(size + 1)
@@ -175,10 +175,15 @@ class Vocabulary:
             at = at - np.where(piece >= 0, self.lengths[piece], 0)
         path = np.array(steps[::-1]).T
         taken = path >= 0
-        out = np.split(path[taken], np.cumsum(taken.sum(axis=1))[:-1])
-        for i in np.flatnonzero((path == self.unknown).any(axis=1)):
-            out[i] = self._spell(words[i], out[i])
-        return out
+        pieces, counts = path[taken], taken.sum(axis=1)
+        strange = np.flatnonzero((path == self.unknown).any(axis=1))
+        if len(strange):
+            split = np.split(pieces, np.cumsum(counts)[:-1])
+            for i in strange:
+                split[i] = self._spell(words[i], split[i])
+                counts[i] = len(split[i])
+            pieces = np.concatenate(split)
+        return pieces, counts
 
     def _spell(self, word: str, pieces: np.ndarray) -> np.ndarray:
         """Replace unknown characters by the pieces of their bytes."""
@@ -192,6 +197,14 @@ class Vocabulary:
         return np.concatenate(out).astype(np.int64)
 
 
+def _runs(starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of runs laid end to end, and where each run begins among them."""
+    totals = np.concatenate([[0], np.cumsum(sizes)])
+    positions = np.repeat((starts - totals[:-1]).astype(np.int32), sizes)
+    positions += np.arange(totals[-1], dtype=np.int32)
+    return positions, totals
+
+
 class Encoder:
     """Encodes and decodes texts and remembers the words it has seen."""
 
@@ -204,21 +217,19 @@ class Encoder:
 
     def _forget(self) -> None:
         self.names = np.zeros(0, dtype=np.uint64)
-        self.starts, self.sizes, self.pieces = (np.zeros(0, dtype=np.int64) for _ in range(3))
+        self.starts, self.sizes, self.pieces = np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int32)
 
     def _learn(self, names: np.ndarray, words: list[str]) -> None:
         by_size: dict[int, list[int]] = {}
         for i, word in enumerate(words):
             by_size.setdefault(len(word), []).append(i)
-        found: list[np.ndarray] = [None] * len(words)
-        for group in by_size.values():
-            for i, pieces in zip(group, self.vocabulary.encode_equal([words[i] for i in group])):
-                found[i] = pieces
-        sizes = np.array([len(x) for x in found], dtype=np.int64)
+        groups = list(by_size.values())
+        pieces, counts = zip(*(self.vocabulary.encode_equal([words[i] for i in group]) for group in groups))
+        names, sizes = names[np.concatenate(groups)], np.concatenate(counts)
         starts = len(self.pieces) + np.cumsum(sizes) - sizes
         every = np.concatenate([self.names, names])
         order = np.argsort(every, kind="stable")
-        self.names, self.pieces = every[order], np.concatenate([self.pieces, *found])
+        self.names, self.pieces = every[order], np.concatenate([self.pieces, *(x.astype(np.int32) for x in pieces)])
         self.starts, self.sizes = np.concatenate([self.starts, starts])[order], np.concatenate([self.sizes, sizes])[order]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -245,16 +256,12 @@ class Encoder:
             raw = buffer.tobytes()
             self._learn(distinct[fresh], [raw[starts[i]:ends[i]].decode().replace(" ", _SPACE) for i in first[fresh]])
         at = np.searchsorted(self.names, distinct)[inverse]
-        sizes = self.sizes[at]
-        totals = np.concatenate([[0], np.cumsum(sizes)])
-        take = np.arange(totals[-1]) + np.repeat(self.starts[at] - totals[:-1], sizes)
-        return self.pieces[take].astype(np.int32), totals[np.searchsorted(starts, begins)]
+        take, totals = _runs(self.starts[at], self.sizes[at])
+        return self.pieces[take], totals[np.searchsorted(starts, begins)]
 
     def decode(self, pieces: np.ndarray, begins: np.ndarray) -> list[bytes]:
         """Texts of the piece ids from ``begins[i]`` to ``begins[i + 1]``."""
-        sizes = self.piece_sizes[pieces]
-        totals = np.concatenate([[0], np.cumsum(sizes)])
-        take = np.arange(totals[-1]) + np.repeat(self.piece_starts[pieces] - totals[:-1], sizes)
+        take, totals = _runs(self.piece_starts[pieces], self.piece_sizes[pieces])
         raw = self.piece_bytes[take].tobytes()
         return [raw[totals[a] + 1:totals[b]] if b > a else b"" for a, b in zip(begins[:-1], begins[1:])]
 

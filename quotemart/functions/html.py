@@ -11,6 +11,7 @@ references included, uses the standard library in an Arrow-batched UDF.
 from __future__ import annotations
 
 import html as _html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
@@ -22,7 +23,8 @@ from quotemart.functions.text import col_of
 SCRIPT_STYLE_COMMENT = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
 FIRST_ARTICLE = r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|$)"
 HAS_ARTICLE = r"(?is)<article\b[^>]*>"
-TAG = r"</?[A-Za-z!][^>]*>"
+# A quoted attribute may hold ">"; a tag with an unclosed quote ends at its first ">".
+TAG = r"""</?[A-Za-z!](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|</?[A-Za-z!][^>]*>"""
 WHITE_SPACE = r"(?U)[\s\u00A0]+"
 
 
@@ -32,6 +34,24 @@ def decode_entities(text: pd.Series) -> pd.Series:
     return text.map(lambda t: _html.unescape(t) if isinstance(t, str) and "&" in t else t)
 
 
+_XML_NAMES = {"amp;", "lt;", "gt;", "quot;", "apos;"}
+_REFERENCE = re.compile(r"(<!\[CDATA\[.*?\]\]>)|&(#[0-9]+;|#[xX][0-9A-Fa-f]+;|[A-Za-z][A-Za-z0-9]*;)?", re.S)
+
+
+def _xml_reference(found: re.Match) -> str:
+    cdata, name = found.groups()
+    if cdata or name and (name[0] == "#" or name in _XML_NAMES):
+        return found[0]
+    decoded = _html.unescape(f"&{name}") if name else "&"
+    return _html.escape(decoded)
+
+
+@F.pandas_udf(T.StringType())
+def repair_references(xml: pd.Series) -> pd.Series:
+    """Make bare ``&`` and names that only HTML knows (``&nbsp;``) readable for an XML parser; CDATA stays as it is."""
+    return xml.map(lambda t: _REFERENCE.sub(_xml_reference, t) if isinstance(t, str) and "&" in t else t)
+
+
 def article_text(html_col) -> Column:
     """Text of the page's first ``<article>``; NULL without one or when empty."""
     page = F.regexp_replace(col_of(html_col), SCRIPT_STYLE_COMMENT, " ")

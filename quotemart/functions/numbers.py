@@ -6,9 +6,12 @@ from pyspark.sql import functions as F
 from quotemart.functions.text import col_of
 
 
+NUMBER = r"^\s*(?:[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?|(?i:nan))\s*$"
+
+
 def to_double(c) -> Column:
-    """Text to DOUBLE: ``NaN`` stays NaN, malformed or empty text is NULL."""
-    return col_of(c).try_cast("double")
+    """Decimal text to DOUBLE: ``NaN`` stays NaN, malformed or empty text (also ``12d``) is NULL."""
+    return F.when(col_of(c).cast("string").rlike(NUMBER), col_of(c).try_cast("double"))
 
 
 def nan_to_null(c) -> Column:

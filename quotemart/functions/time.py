@@ -13,14 +13,18 @@ from quotemart.functions.text import col_of
 WEEKDAYS = ["Mon", "Tue", "Wed", "Thu", "Fri", "Sat", "Sun"]
 
 
+LOCAL_TIME = r"^\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?)?"
+OFFSET = r"(?:Z|[+-]\d{2}(?::?\d{2})?)"
+
+
 def parse_local_time(c) -> Column:
-    """ISO-8601 local time (``T`` or space separator) taken as UTC; malformed gives NULL."""
-    return F.try_to_timestamp(col_of(c))
+    """ISO-8601 local date and time (``T`` or space separator) taken as UTC; anything else gives NULL."""
+    return F.when(col_of(c).rlike(LOCAL_TIME + r"\s*$"), F.try_to_timestamp(col_of(c)))
 
 
 def parse_instant(c) -> Column:
-    """ISO-8601 time with offset to an instant; malformed gives NULL."""
-    return F.try_to_timestamp(col_of(c))
+    """ISO-8601 date and time with offset to an instant; anything else gives NULL."""
+    return F.when(col_of(c).rlike(LOCAL_TIME + OFFSET + r"\s*$"), F.try_to_timestamp(col_of(c)))
 
 
 def utc_day(c) -> Column:

@@ -53,6 +53,13 @@ def _dims(raw: RawTables, as_of=REPORT_AS_OF, with_source: bool = True):
             dimensions.dim_date(quotes, news), source)
 
 
+def _stored(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Overwrite a warehouse table with the rows and return it as read back."""
+    wh = wh_plan.Warehouse(spark, work_folder(spark, table.replace("_", "-")))
+    wh.overwrite(table, rows)
+    return wh.read(table).select(*rows.columns)
+
+
 def symbol_lookup_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalised ticker-to-name lookup, one name per ticker."""
     return symbol_lookup(_raw(spark, tables_dir).coin_symbols())
@@ -82,36 +89,36 @@ def tag_headlines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dim_coin_job(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF) -> DataFrame:
     """The coin dimension built from staged quotes."""
-    return dimensions.dim_coin(_staged_quotes(_raw(spark, tables_dir)), as_of)
+    return _stored(spark, "dim_coin", dimensions.dim_coin(_staged_quotes(_raw(spark, tables_dir)), as_of))
 
 
 def dim_date_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The date dimension built from staged quotes and news."""
     raw = _raw(spark, tables_dir)
-    return dimensions.dim_date(_staged_quotes(raw), _staged_news(raw))
+    return _stored(spark, "dim_date", dimensions.dim_date(_staged_quotes(raw), _staged_news(raw)))
 
 
 def dim_source_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The source dimension built from staged news."""
-    return dimensions.dim_source(_staged_news(_raw(spark, tables_dir)))
+    return _stored(spark, "dim_source", dimensions.dim_source(_staged_news(_raw(spark, tables_dir))))
 
 
 def fact_market_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily market fact from all staged quotes."""
     quotes, _, coin, date, _ = _dims(_raw(spark, tables_dir), with_source=False)
-    return facts.fact_market(quotes, coin, date)
+    return _stored(spark, "fact_market", facts.fact_market(quotes, coin, date))
 
 
 def fact_news_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted headlines per day, coin and source."""
     _, news, coin, date, source = _dims(_raw(spark, tables_dir))
-    return facts.fact_news_daily(news, coin, date, source)
+    return _stored(spark, "fact_news_daily", facts.fact_news_daily(news, coin, date, source))
 
 
 def fact_news_instant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counted headlines per day, coin, source and publication instant."""
     _, news, coin, date, source = _dims(_raw(spark, tables_dir))
-    return facts.fact_news_instant(news, coin, date, source)
+    return _stored(spark, "fact_news_instant", facts.fact_news_instant(news, coin, date, source))
 
 
 def refresh_warehouse_job(spark: SparkSession, tables_dir: str, as_of=REPORT_AS_OF,

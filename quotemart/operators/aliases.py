@@ -1,12 +1,7 @@
 """Provider asset ids linked through shared tickers or names.
 
-Ids are vertices; each lower-cased, trimmed symbol and name is a hub that
-links every id listed with it.  Components are found by min-label
-propagation: each round, every hub takes the smallest label of its ids and
-every id the smallest label of its hubs.  Labels only decrease, so the loop
-stops when a round changes nothing; the number of rounds follows the
-diameter of the link graph, not its size.  Labels are checkpointed every
-round, so lineage stays short and a lost executor costs one round at most.
+Every lower-cased, trimmed symbol and name links the ids listed with it to the
+smallest of them; the groups are the connected components of these links.
 """
 
 from __future__ import annotations
@@ -15,10 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.text import norm_key
-from quotemart.operators.joins import bounded_broadcast
-from quotemart.session import checkpoint_root
-
-MAX_ROUNDS = 100
+from quotemart.operators.components import connected_components
 
 
 def alias_links(market_elements: DataFrame) -> DataFrame:
@@ -31,24 +23,10 @@ def alias_links(market_elements: DataFrame) -> DataFrame:
 
 def connected_ids(links: DataFrame, ids: DataFrame) -> DataFrame:
     """``id`` and ``group_id`` (smallest id of its component) for every id."""
-    checkpoint_root(links.sparkSession)
-    links = links.checkpoint(eager=True)
-    labels = ids.select("id").distinct().withColumn("label", F.col("id")).checkpoint(eager=True)
-    for _ in range(MAX_ROUNDS):
-        hub_min = (links.join(labels, "id").groupBy("hub").agg(F.min("label").alias("hub_label")))
-        offered = (links.join(bounded_broadcast(hub_min), "hub")
-                   .groupBy("id").agg(F.min("hub_label").alias("offer")))
-        updated = (labels.join(offered, "id", "left")
-                   .select("id", F.least("label", F.coalesce("offer", "label")).alias("label"),
-                           (F.col("offer") < F.col("label")).alias("_changed"))
-                   .checkpoint(eager=True))
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("alias groups did not converge")
-    return labels.select("id", F.col("label").alias("group_id"))
+    hubs = links.groupBy("hub").agg(F.min("id").alias("first"))
+    groups = connected_components(links.join(hubs, "hub"), "id", "first")
+    return (ids.select("id").distinct().join(groups, "id", "left")
+            .select("id", F.coalesce("component", "id").alias("group_id")))
 
 
 def coin_alias_groups(market_elements: DataFrame) -> DataFrame:
@@ -56,4 +34,4 @@ def coin_alias_groups(market_elements: DataFrame) -> DataFrame:
     ids = market_elements.where(F.col("id").isNotNull()).select("id")
     groups = connected_ids(alias_links(market_elements), ids)
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(bounded_broadcast(sizes), "group_id").select("id", "group_id", "group_size")
+    return groups.join(sizes, "group_id").select("id", "group_id", "group_size")

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.dimensions import DIM_COIN_SQL, DIM_DATE_SQL, DIM_SOURCE_SQL, active
-from quotemart.operators.joins import bounded_broadcast
 from quotemart.operators.staging import STAGED_NEWS_SQL, STAGED_QUOTES_SQL
 
 FACT_MARKET_COLUMNS = ["date_sk", "coin_sk", "price", "volume", "market_cap"]
@@ -35,9 +34,9 @@ def dimension_keys(dim_coin: DataFrame, dim_date: DataFrame,
                    dim_source: DataFrame | None = None) -> DimensionKeys:
     """Key lookups of the active coins, the calendar and the sources."""
     return DimensionKeys(
-        bounded_broadcast(active(dim_coin).select("coin_id", "coin_sk")),
-        bounded_broadcast(dim_date.select("date", "date_sk")),
-        None if dim_source is None else bounded_broadcast(dim_source.select("source", "source_sk")))
+        active(dim_coin).select("coin_id", "coin_sk"),
+        dim_date.select("date", "date_sk"),
+        None if dim_source is None else dim_source.select("source", "source_sk"))
 
 
 def daily_last_quotes(staged_quotes: DataFrame) -> DataFrame:
@@ -100,8 +99,8 @@ def coin_day_answer(fact_market_df: DataFrame, fact_news_daily_df: DataFrame,
     """
     news = (fact_news_daily_df.groupBy("date_sk", "coin_sk")
             .agg(F.sum("news_count").alias("news_count")))
-    coins = bounded_broadcast(dim_coin.select("coin_sk", "coin_id", "name"))
-    dates = bounded_broadcast(dim_date.select("date_sk", "date"))
+    coins = dim_coin.select("coin_sk", "coin_id", "name")
+    dates = dim_date.select("date_sk", "date")
     return (fact_market_df.join(news, ["date_sk", "coin_sk"], "left")
             .join(coins, "coin_sk").join(dates, "date_sk")
             .select("coin_id", "name", "date", "price", "volume", "market_cap",

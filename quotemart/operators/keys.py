@@ -1,27 +1,18 @@
 """Dense surrogate keys 1..N in natural-key order.
 
-Small key sets (every dimension here: coins, days, outlets) are numbered with
-one global ``row_number`` window over the distinct keys, which Spark runs in a
-single task.  That is only safe below a checked size, so the key set is first
-persisted and counted (one job; a lost block is recomputed, and numbering
-distinct keys by their own order gives the same result).  Above the limit the
-keys are range-partitioned, sorted and checkpointed reliably, each partition
-is numbered locally from its row position, and the cumulative counts of the
-earlier partitions are added: no step ever holds more than one range
+Distinct keys are range-partitioned, sorted and checkpointed reliably; each
+partition is numbered locally from its row position, and the cumulative counts
+of the earlier partitions are added.  No step holds more than one range
 partition, and the checkpoint keeps row positions stable across retries.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.session import checkpoint_root
 
-# Largest key set numbered by a single-task window.
-SINGLE_TASK_KEY_LIMIT = 2_000_000
-
 
 def _orderings(order_by: list) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order_by]
@@ -29,23 +20,16 @@ def _orderings(order_by: list) -> list[Column]:
 
 def assign_dense_keys(keys: DataFrame, order_by: list, key_col: str, *,
                       start: Column | int = 1,
-                      single_task_limit: int = SINGLE_TASK_KEY_LIMIT,
                       partitions: int | None = None) -> tuple[DataFrame, int]:
     """Number distinct ``keys`` rows ``start, start + 1, ...`` by ``order_by``.
 
     ``order_by`` names columns (ascending, NULL first) or gives sort columns.
     Returns the numbered DataFrame and its row count.
     """
-    keys = keys.persist(StorageLevel.MEMORY_AND_DISK)
-    n = keys.count()
     orderings = _orderings(order_by)
     start_col = start if isinstance(start, Column) else F.lit(start)
-    if n <= single_task_limit:
-        numbered = keys.withColumn(
-            key_col, (F.row_number().over(Window.orderBy(*orderings)) - 1 + start_col).cast("int"))
-        return numbered, n
     checkpoint_root(keys.sparkSession)
-    parts = partitions or max(2, n // 1_000_000)
+    parts = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = (keys.repartitionByRange(parts, *orderings)
               .sortWithinPartitions(*orderings)
               .checkpoint(eager=True)
@@ -61,4 +45,4 @@ def assign_dense_keys(keys: DataFrame, order_by: list, key_col: str, *,
                 .withColumn(key_col, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")
                                       + start_col).cast("int"))
                 .drop("_pid", "_local", "_offset"))
-    return numbered, n
+    return numbered, ranged.count()

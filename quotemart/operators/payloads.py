@@ -29,9 +29,15 @@ MARKET_COLUMNS = ["response_id", "fetched_at", "pos", "id", "symbol", "name", "c
                   "ath", "last_updated"]
 
 
+def _is_array(body: str) -> F.Column:
+    """Whether the whole text is one JSON array; as the only element of another array, text after it is an error."""
+    return (F.json_array_length(body).isNotNull()
+            & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1))
+
+
 def _array_elements(responses: DataFrame, element_schema: str, keep: list[str]) -> DataFrame:
     """One row per element of JSON-array bodies, with ``pos`` from 1."""
-    parsed = (responses.where(F.ltrim("body").startswith("["))
+    parsed = (responses.where(_is_array("body"))
               .select(*keep, F.from_json("body", element_schema,
                                          {"mode": "PERMISSIVE"}).alias("_items")))
     return (parsed.select(*keep, F.posexplode("_items").alias("_i", "_e"))
@@ -98,7 +104,7 @@ def batch_asset_ids(catalog_responses: DataFrame, watch_list: DataFrame, size: i
 def _counted_catalogues(catalog_responses: DataFrame) -> DataFrame:
     """Responses whose body is a JSON array, with their previous and next such response."""
     order = Window.orderBy("fetched_at", "response_id")
-    counted = (parse_asset_catalog(catalog_responses).select("response_id", "fetched_at").distinct())
+    counted = catalog_responses.where(_is_array("body"))
     return counted.select("response_id", "fetched_at",
                           F.lag("response_id").over(order).alias("prev_response_id"))
 
@@ -133,7 +139,8 @@ def catalog_changes(catalog_responses: DataFrame) -> DataFrame:
 def watch_list_coverage(watch_list: DataFrame, catalog_responses: DataFrame) -> DataFrame:
     """Each watched asset checked against the latest asset list."""
     elements = parse_asset_catalog(catalog_responses)
-    latest = elements.agg(F.max(F.struct("fetched_at", "response_id")).alias("_l")).select("_l.response_id")
+    latest = (catalog_responses.where(_is_array("body"))
+              .agg(F.max(F.struct("fetched_at", "response_id")).alias("_l")).select("_l.response_id"))
     listed = (elements.join(latest, "response_id").select("id").distinct()
               .withColumn("listed", F.lit(True)))
     by_id = Window.partitionBy("id")

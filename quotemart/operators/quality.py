@@ -17,7 +17,6 @@ from quotemart.functions.text import clean_text, norm_key, non_empty, sorted_dis
 from quotemart.functions.time import own_offset_day, parse_instant, parse_local_time
 from quotemart.operators import staging, tagging
 from quotemart.operators.dimensions import DIM_COIN_SQL, active
-from quotemart.operators.joins import bounded_broadcast
 from quotemart.operators.lookup import SYMBOL_LOOKUP_SQL
 from quotemart.operators.staging import STAGED_NEWS_SQL, STAGED_QUOTES_SQL, VALID_QUOTES_SQL
 
@@ -102,7 +101,7 @@ def news_lost_in_joins(staged_news: DataFrame, dim_coin: DataFrame) -> DataFrame
     members = active(dim_coin).select("coin_id").withColumn("_member", F.lit(True))
     reason = (F.when(F.col("_member").isNull(), "no_quote")
               .when(F.col("source").isNull(), "null_source"))
-    return (staged_news.join(bounded_broadcast(members), "coin_id", "left")
+    return (staged_news.join(members, "coin_id", "left")
             .select(*staging.NEWS_COLUMNS, reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
 

@@ -6,24 +6,25 @@ handful of values (two values in one register), so groups whose estimate is
 small are recounted exactly from their own rows, which are few by
 definition; large groups keep the fixed-size sketch.  Quantiles use the
 Greenwald-Khanna sketch of ``percentile_approx``, which returns values that
-occur in the group.  Heavy hitters are counted with map-side combined
-aggregation, so each task holds one counter per coin it sees.
+occur in the group.  Heavy hitters come from a frequent-items sketch with a
+fixed number of counters.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import is_number
 from quotemart.functions.text import norm_key
-from quotemart.operators.joins import bounded_broadcast
 from quotemart.operators.staging import STAGED_NEWS_SQL, STAGED_QUOTES_SQL
 
 RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 # Groups estimated below this many distinct values are recounted exactly.
 EXACT_BELOW = 64
+# Counters of the frequent-items sketch: counts err by at most about rows / TRACKED_COINS.
+TRACKED_COINS = 50_000
 
 
 def approx_distinct(df: DataFrame, groups: list[str], value: str, out: str) -> DataFrame:
@@ -33,7 +34,7 @@ def approx_distinct(df: DataFrame, groups: list[str], value: str, out: str) -> D
     """
     estimates = (df.groupBy(*groups).agg(F.approx_count_distinct(value, RSD).alias("_est"))
                  .persist())
-    small = bounded_broadcast(estimates.where(F.col("_est") < EXACT_BELOW).select(*groups))
+    small = estimates.where(F.col("_est") < EXACT_BELOW).select(*groups)
     on = [df[g].eqNullSafe(small[g]) for g in groups]
     exact = (df.join(small, on, "left_semi").where(F.col(value).isNotNull())
              .select(*groups, value).distinct()
@@ -69,11 +70,11 @@ def approx_daily_price_quantiles(staged_quotes: DataFrame) -> DataFrame:
 
 def heavy_hitter_coins(staged_news: DataFrame, share: float = 0.01) -> DataFrame:
     """Coins with at least ``share`` of all staged headline rows, with their row count."""
-    counts = staged_news.groupBy("coin_id").agg(F.count(F.lit(1)).alias("headlines"))
-    total = F.sum("headlines").over(Window.partitionBy())
-    return (counts.withColumn("_n", total)
-            .where(F.col("headlines") >= F.col("_n") * share)
-            .select("coin_id", "headlines"))
+    top = staged_news.agg(F.expr(f"approx_top_k(coin_id, {int(1 / share)}, {TRACKED_COINS})").alias("top"),
+                          F.count(F.lit(1)).alias("_n"))
+    return (top.select(F.explode("top").alias("_t"), "_n")
+            .select(F.col("_t.item").alias("coin_id"), F.col("_t.count").alias("headlines"), "_n")
+            .where(F.col("headlines") >= F.col("_n") * share).drop("_n"))
 
 
 # Exact reference SQL (DuckDB); the approximate jobs are checked against these

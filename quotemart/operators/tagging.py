@@ -9,9 +9,9 @@ the candidates.  Every true match shares the name's first gram with the
 headline, so no match is lost.  Names shorter than ``GRAM`` are keyed by the
 whole name and meet the headline substrings of their own length.
 
-The name side follows the asset universe, not the news volume; it is
-broadcast when its counted size is under a limit and shuffled otherwise, where
-adaptive execution splits a hot gram.
+The name side follows the asset universe, not the news volume; adaptive
+execution broadcasts it while it is small in bytes, and otherwise splits a hot
+gram.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from quotemart.operators.lookup import SYMBOL_LOOKUP_SQL
 
 GRAM = 3
-NAME_BROADCAST_LIMIT = 2_000_000
 
 
 def _substrings(text: F.Column, size: int) -> F.Column:
@@ -39,23 +38,19 @@ def usable_names(lookup: DataFrame) -> DataFrame:
             .where(F.col("coin_name").isNotNull() & (F.length("coin_name") > 0)))
 
 
-def find_names(rows: DataFrame, text_col: str, lookup: DataFrame,
-               broadcast_limit: int = NAME_BROADCAST_LIMIT) -> DataFrame:
+def find_names(rows: DataFrame, text_col: str, lookup: DataFrame) -> DataFrame:
     """Each row of ``rows`` once per lookup coin whose name occurs in ``text_col``.
 
     Adds ``coin_id`` and ``coin_name``; rows naming no coin disappear.
     """
     names = (usable_names(lookup)
              .withColumn("_key", F.substring("coin_name", 1, GRAM)))
-    stats = names.agg(F.count(F.lit(1)).alias("n"),
-                      F.collect_set(F.when(F.length("coin_name") < GRAM,
-                                           F.length("coin_name"))).alias("short")).first()
-    sizes = [GRAM] + sorted(int(s) for s in stats["short"])
+    short = names.agg(F.collect_set(F.when(F.length("coin_name") < GRAM, F.length("coin_name")))).first()[0]
+    sizes = [GRAM] + sorted(int(s) for s in short)
     text = F.col(text_col)
     grams = F.array_distinct(F.flatten(F.array(*[_substrings(text, s) for s in sizes])))
     exploded = rows.withColumn("_key", F.explode(grams))
-    side = F.broadcast(names) if stats["n"] <= broadcast_limit else names
-    return (exploded.join(side, "_key")
+    return (exploded.join(names, "_key")
             .where(F.col(text_col).contains(F.col("coin_name")))
             .drop("_key"))
 

@@ -8,9 +8,11 @@ and number new members after the largest.
 
 from __future__ import annotations
 
+from datetime import timezone
+
 from pyspark.sql import DataFrame
+
 from quotemart.operators import dimensions, facts, incremental
-from quotemart.operators.joins import bounded_broadcast
 from quotemart.plans.warehouse import Warehouse
 
 
@@ -73,7 +75,7 @@ def reload_recent_market_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
     dim_date = wh.read("dim_date")
     window = incremental.reload_window(dim_date, mark, recent_days)
     rebuilt = (facts.fact_market(wh.read("staged/quotes"), wh.read("dim_coin"), dim_date)
-               .join(bounded_broadcast(window), "date_sk", "left_semi")
+               .join(window, "date_sk", "left_semi")
                .select(*facts.FACT_MARKET_COLUMNS))
     wh.replace_partitions("fact_market", rebuilt)
     return wh.read("fact_market")
@@ -100,10 +102,11 @@ def reload_recent_news_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
     """
     mark = news_mark(wh)
     dim_date = wh.read("dim_date")
-    window = incremental.reload_window(dim_date, mark.date() if mark is not None else None, recent_days)
+    marked_day = None if mark is None else mark.astimezone(timezone.utc).date()
+    window = incremental.reload_window(dim_date, marked_day, recent_days)
     rebuilt = (facts.fact_news_instant(wh.read("staged/news"), wh.read("dim_coin"), dim_date,
                                        wh.read("dim_source"))
-               .join(bounded_broadcast(window), "date_sk", "left_semi")
+               .join(window, "date_sk", "left_semi")
                .select(*facts.FACT_NEWS_INSTANT_COLUMNS))
     wh.replace_partitions("fact_news_instant", rebuilt)
     return wh.read("fact_news_instant")

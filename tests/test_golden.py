@@ -94,12 +94,12 @@ def test_coin_day_answer(built):
         ("bbb", D(2024, 3, 31), 0.0, 1)]
 
 
-def test_dense_keys_by_range_partitions_equal_the_single_window(spark):
+def test_dense_keys_do_not_depend_on_the_partitions(spark):
     from quotemart.operators.keys import assign_dense_keys
 
     keys = spark.range(0, 5000).selectExpr("cast(id * 7919 % 5003 as string) as k").distinct()
     small, n_small = assign_dense_keys(keys, ["k"], "sk")
-    large, n_large = assign_dense_keys(keys, ["k"], "sk", single_task_limit=10, partitions=7, start=5)
+    large, n_large = assign_dense_keys(keys, ["k"], "sk", partitions=7, start=5)
     assert n_small == n_large == 5000
     a = sorted((r.k, r.sk) for r in small.collect())
     b = sorted((r.k, r.sk - 4) for r in large.collect())

@@ -77,7 +77,8 @@ def mixed_order(documents: DataFrame, weights: DataFrame | None = None, id_colum
         weights = tempered_weights(sized)
     weights = totals.select("source").join(weights.select(F.coalesce("source", F.lit("")).alias("source"), "weight"), "source", "left").na.fill(0.0)
 
-    grouped = sized.join(totals, "source").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
+    # One row per source or slot: broadcasting them keeps a large source from being dealt to one task.
+    grouped = sized.join(F.broadcast(totals), "source").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
     parts = grouped.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("start"))
@@ -87,6 +88,6 @@ def mixed_order(documents: DataFrame, weights: DataFrame | None = None, id_colum
 
     slots = written(cycle_slots(weights), "mixture-cycle")
     shares = slots.select("source", "share", "cycle").distinct()
-    return (placed.join(shares, "source").withColumn("turn", F.expr("block % share"))
-            .join(slots.select("source", "turn", F.col("slot").alias("first")), ["source", "turn"])
+    return (placed.join(F.broadcast(shares), "source").withColumn("turn", F.expr("block % share"))
+            .join(F.broadcast(slots.select("source", "turn", F.col("slot").alias("first"))), ["source", "turn"])
             .select(F.col("id").alias(id_column), "source", "block", F.expr("block div share * cycle + first").alias("slot"), "place"))

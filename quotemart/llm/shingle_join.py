@@ -11,9 +11,10 @@ hash into parts, and the hash of a set's shingles in one part is a signature:
   chance below ``MISS`` that all of them are touched.
 
 Signatures travel Golomb-coded to owners of hash ranges, which report those that
-different sets share.  Within such a bucket, sets are compared with the most
-connected one first; only pairs still in different components are compared one
-by one, and every reported link is verified on the whole shingle sets.
+different sets share.  Within such a bucket, every set is compared with the most
+connected one, its hub.  Two sets that the hub does not join can only be similar
+if they differ from it in the same shingles, so only those that share enough of
+these differences are compared; every reported link is verified on whole sets.
 """
 
 from __future__ import annotations
@@ -191,14 +192,40 @@ def _verified(percent: int):
     return run
 
 
-def _links(pairs: DataFrame, sizes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are similar enough."""
-    left, right = (sizes.select(F.col("set_id").alias(x), F.col("size").alias(f"size_{x}")) for x in "ab")
-    alike = (pairs.join(left, "a").join(right, "b")
-             .where(F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent).select("a", "b"))
+def _with_shingles(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) of sets with the shingles of both."""
     left, right = (sets.select(F.col("set_id").alias(x), F.col("shingles").alias(f"shingles_{x}")) for x in "ab")
-    return (alike.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")
-            .mapInArrow(_verified(percent), "a long, b long"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "shingles_a", "shingles_b")
+
+
+def _compared_with_hub(percent: int):
+    """How each set ``a`` differs from its hub ``b``: shingles only it has, then those only the hub has.
+
+    With ``x`` and ``y`` differences, ``c`` of them in common, two sets differ
+    in ``x + y - 2c`` shingles.  If the hub is not similar to one of them, a link
+    needs ``c`` of at least ``percent * x / (100 + percent)``, and at least a
+    200th of the ``excess`` below, for either set.  Ordered alike, the first
+    common difference then has ``c - 1`` more behind it, so ``differences`` ends
+    where that is no longer possible (``reach``, if the other set is the one
+    that is not similar to the hub).
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = []
+            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                own, hub = np.frombuffer(a, dtype="<u8"), np.frombuffer(b, dtype="<u8")
+                differences = np.concatenate([np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)])
+                gap = len(differences)
+                excess = gap * (100 + percent) - (100 - percent) * (len(own) + len(hub))
+                least = max(1, -(-excess // 200))
+                reach = gap + 1 - max(least, -(-percent * gap // (100 + percent)))
+                rows.append((excess <= 0, len(own), gap, reach, differences.view(np.int64)[:reach if excess <= 0 else gap + 1 - least]))
+            alike, size, gap, reach, differences = zip(*rows) if rows else ([],) * 5
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(alike, pa.bool_()), pa.array(size, pa.int64()), pa.array(gap, pa.int64()),
+                 pa.array(reach, pa.int64()), pa.array(differences, pa.list_(pa.int64()))],
+                ["a", "b", "alike", "size", "gap", "reach", "differences"])
+    return run
 
 
 def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -236,10 +263,12 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     weighted = members.select("signature", "set_id").join(suspects.select("set_id", "weight"), "set_id")
     hubs = weighted.groupBy("signature").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("b"))
     first_pairs = (weighted.join(hubs, "signature").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct())
-    links = written(_links(first_pairs, suspects, whole, percent), "similar-links")
+    compared = written(_with_shingles(first_pairs, whole).mapInArrow(
+        _compared_with_hub(percent), "a long, b long, alike boolean, size long, gap long, reach long, differences array<long>"), "hub-differences")
+    links = compared.where("alike").select("a", "b")
     groups = connected_components(links).select(F.col("id").alias("set_id"), "component")
-    rest = written(_open_pairs(members.select("signature", "set_id"), hubs, groups), "open-pairs")
-    links = links.unionByName(_links(rest, suspects, whole, percent))
+    rest = _with_shingles(_open_pairs(compared, groups, percent), whole).mapInArrow(_verified(percent), "a long, b long")
+    links = links.unionByName(written(rest, "similar-links"))
 
     first_ids = suspects.select("set_id", "id")
     named = (links.join(first_ids.withColumnsRenamed({"set_id": "a", "id": "id_a"}), "a")
@@ -251,12 +280,17 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                     F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("id")).alias("component_id")))
 
 
-def _open_pairs(members: DataFrame, hubs: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs that share a signature, are in different groups and were not compared with their bucket's hub."""
-    grouped = members.join(groups, "set_id", "left").withColumn("component", F.coalesce("component", "set_id"))
-    open_buckets = (grouped.groupBy("signature").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-                    .where("low < high").select("signature"))
-    left = grouped.join(open_buckets, "signature").join(hubs, "signature").where("set_id <> b").drop("b")
-    right = left.select("signature", F.col("set_id").alias("b"), F.col("component").alias("component_b"))
-    return (left.join(right, "signature").where("set_id < b and component <> component_b")
-            .select(F.col("set_id").alias("a"), "b").distinct())
+def _open_pairs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one hub that are in different groups and share enough of their differences from it to be similar."""
+    grouped = (compared.withColumnRenamed("a", "set_id").join(groups, "set_id", "left")
+               .withColumn("component", F.coalesce("component", "set_id")))
+    open_hubs = (grouped.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                 .where("low < high").select("b"))
+    left = (grouped.join(open_hubs, "b")
+            .select("b", "set_id", "component", "alike", "size", "gap", "reach", F.posexplode("differences").alias("place", "shingle")))
+    right = left.where("not alike").select("b", "shingle", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "component", "size", "gap", "place")))
+    possible = F.expr(f"2 * {100 + percent} * least(gap - place, other_gap - other_place)"
+                      f" >= {100 + percent} * (gap + other_gap) - {100 - percent} * (size + other_size)")
+    return (left.where("place < reach").join(right, ["b", "shingle"])
+            .where(possible & F.expr("component <> other_component and (alike or set_id < other_set_id)"))
+            .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct())

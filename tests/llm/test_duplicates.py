@@ -85,3 +85,24 @@ def test_similar_documents(spark, width, percent):
             texts.append((10 + base * 10 + copy, " ".join(edited)))
     got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts), width=width, percent=percent).collect()}
     assert got == brute_force(texts, width, percent)
+
+
+@pytest.mark.parametrize("width, percent, edits", [(3, 90, [1, 3, 4, 6]), (5, 80, [1, 5, 6, 8])])
+def test_variants_around_one_text(spark, width, percent, edits):
+    """Variants near the threshold from a shared original; some share their edits and link only with each other."""
+    rng = random.Random(percent)
+    words = [f"w{i}" for i in range(200)]
+    texts = [(0, " ".join(words))]
+    for family in range(25):
+        shared = list(words)
+        for _ in range(rng.choice(edits)):
+            at = rng.randrange(len(shared))
+            shared[at:at + 1] = rng.choice([[], [f"f{family}"], [f"f{family}", "more"]])
+        for copy in range(5):
+            edited = list(shared)
+            for _ in range(copy):
+                edited[rng.randrange(len(edited))] = f"v{rng.randrange(40)}"
+            texts.append((1 + family * 5 + copy, " ".join(edited)))
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(frame(spark, texts), width=width, percent=percent).collect()}
+    wanted = brute_force(texts, width, percent)
+    assert got == wanted and len({component for _, component in wanted.values()}) > 5

@@ -318,6 +318,17 @@ def coin_news_volume_anomalies_job(spark: SparkSession, tables_dir: str) -> Data
     return analytics.coin_news_volume_anomalies(_staged_news(_raw(spark, tables_dir)))
 
 
+def coin_co_mentions_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of coins named in common headlines, against chance."""
+    return analytics.coin_co_mentions(_staged_news(_raw(spark, tables_dir)))
+
+
+def market_overview_daily_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole market per day."""
+    raw = _raw(spark, tables_dir)
+    return analytics.market_overview_daily(_staged_quotes(raw), _staged_news(raw))
+
+
 def coin_first_mention_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """First news mention of each coin against its first quote."""
     raw = _raw(spark, tables_dir)
@@ -524,22 +535,34 @@ def near_duplicate_headlines_job(spark: SparkSession, tables_dir: str) -> DataFr
     return similarity.near_duplicate_headlines(_raw(spark, tables_dir).news_articles())
 
 
-def load_warehouse_jdbc_job(spark: SparkSession, tables_dir: str, url: str | None = None,
-                            properties: dict | None = None) -> DataFrame:
-    """Load dimensions and facts into a database and answer from what it holds.
+def _loaded_database(spark: SparkSession, tables_dir: str, url: str | None, properties: dict | None,
+                     nan_as_null: bool) -> JdbcWarehouse:
+    """Stage the raw tables and load them into the database.
 
     Without a URL an in-memory Derby database private to this Spark process is
     used (it has no NaN, so NaN measures are stored as NULL); on a cluster
     pass the warehouse database's URL and credentials.
     """
-    wh = _staged_warehouse(spark, tables_dir)
+    wh = wh_plan.Warehouse(spark, work_folder(spark, "warehouse"))
+    wh_plan.stage_raw(_raw(spark, tables_dir), wh)
     if url is None:
-        url = f"jdbc:derby:memory:quotemart_{uuid.uuid4().hex[:10]};create=true"
+        url, nan_as_null = f"jdbc:derby:memory:quotemart_{uuid.uuid4().hex[:10]};create=true", True
         properties = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
-    db = JdbcWarehouse(spark, url, properties or {}, nan_as_null=url.startswith("jdbc:derby:"))
-    jdbc_load.load_into_database(wh, db)
-    jdbc_load.load_into_database(wh, db)
-    return jdbc_load.answer_from_database(db)
+    db = JdbcWarehouse(spark, url, properties or {}, nan_as_null=nan_as_null)
+    jdbc_load.load_into_database(wh, db, REPORT_AS_OF)
+    return db
+
+
+def load_warehouse_jdbc_job(spark: SparkSession, tables_dir: str, url: str | None = None,
+                            properties: dict | None = None, nan_as_null: bool = False) -> DataFrame:
+    """Load dimensions and facts into a database and answer from what it holds."""
+    return jdbc_load.answer_from_database(_loaded_database(spark, tables_dir, url, properties, nan_as_null))
+
+
+def load_news_daily_jdbc_job(spark: SparkSession, tables_dir: str, url: str | None = None,
+                             properties: dict | None = None, nan_as_null: bool = False) -> DataFrame:
+    """Load the warehouse into a database and return its daily headline counts by coin, day and outlet."""
+    return jdbc_load.daily_news_from_database(_loaded_database(spark, tables_dir, url, properties, nan_as_null))
 
 
 def reload_recent_news_days_job(spark: SparkSession, tables_dir: str, cutoff: str = NEWS_CUTOFF,

@@ -164,6 +164,39 @@ def headline_price_reaction(coin_days: DataFrame) -> DataFrame:
             .withColumn("change", _ratio_change(F.col("next_price"), F.col("price"))))
 
 
+def coin_co_mentions(staged_news: DataFrame) -> DataFrame:
+    """Pairs of coins named in common headlines, and how much more often than chance.
+
+    Pairs are formed within one headline, so their number is bounded by the
+    names a headline can hold.  ``lift`` is 1 for coins that meet by chance.
+    """
+    named = staged_news.groupBy("title", "published_at").agg(F.sort_array(F.collect_set("coin_id")).alias("coins"))
+    each = named.select(F.explode("coins").alias("coin")).groupBy("coin").agg(F.count(F.lit(1)).alias("n"))
+    pairs = (named.select("coins", F.posexplode("coins").alias("place", "coin_a"))
+             .select("coin_a", F.explode(F.expr("slice(coins, place + 2, size(coins))")).alias("coin_b"))
+             .groupBy("coin_a", "coin_b").agg(F.count(F.lit(1)).alias("together")))
+    headlines = named.agg(F.count(F.lit(1))).scalar()
+    return (pairs.join(each.select(F.col("coin").alias("coin_a"), F.col("n").alias("headlines_a")), "coin_a")
+            .join(each.select(F.col("coin").alias("coin_b"), F.col("n").alias("headlines_b")), "coin_b")
+            .select("coin_a", "coin_b", "together", "headlines_a", "headlines_b",
+                    (F.col("together") * headlines / (F.col("headlines_a") * F.col("headlines_b"))).alias("lift")))
+
+
+def market_overview_daily(staged_quotes: DataFrame, staged_news: DataFrame) -> DataFrame:
+    """The whole market per quoted day: value, volume, rising and falling coins, median change and headlines."""
+    market = (daily_last_quotes(staged_quotes).groupBy("date")
+              .agg(F.count(F.lit(1)).alias("coins"), F.sum(nan_to_null("market_cap")).alias("market_cap"),
+                   F.sum(nan_to_null("volume")).alias("volume")))
+    moves = (daily_price_change(staged_quotes).groupBy("date")
+             .agg(F.count_if(F.col("change") > 0).alias("rising"), F.count_if(F.col("change") < 0).alias("falling"),
+                  F.count_if(F.col("change") == 0).alias("unchanged"), F.median("change").alias("median_change")))
+    news = (staged_news.select("date", "title", "published_at").distinct()
+            .groupBy("date").agg(F.count(F.lit(1)).alias("headlines")))
+    return (market.join(moves, "date", "left").join(news, "date", "left")
+            .na.fill(0, ["rising", "falling", "unchanged", "headlines"])
+            .select("date", "coins", "market_cap", "volume", "rising", "falling", "unchanged", "median_change", "headlines"))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 DAILY_OHLC_SQL = f"""
@@ -296,3 +329,28 @@ SELECT coin_id, date, headlines, baseline,
 FROM scored
 WHERE headlines >= 3 AND (baseline = 0 OR headlines / baseline >= 3.0)
 """
+
+COIN_CO_MENTIONS_SQL = f"""
+WITH named AS (SELECT DISTINCT title, published_at, coin_id FROM ({STAGED_NEWS_SQL}) n),
+each AS (SELECT coin_id, count(*) AS n FROM named GROUP BY coin_id),
+pairs AS (SELECT a.coin_id AS coin_a, b.coin_id AS coin_b, count(*) AS together
+          FROM named a JOIN named b ON a.title = b.title AND a.published_at = b.published_at AND a.coin_id < b.coin_id
+          GROUP BY ALL)
+SELECT coin_a, coin_b, together, a.n AS headlines_a, b.n AS headlines_b,
+       together * (SELECT count(*) FROM (SELECT DISTINCT title, published_at FROM named)) / (a.n * b.n) AS lift
+FROM pairs JOIN each a ON a.coin_id = coin_a JOIN each b ON b.coin_id = coin_b
+"""
+
+MARKET_OVERVIEW_DAILY_SQL = f"""
+WITH moves AS (SELECT date, count(*) FILTER (change > 0) AS rising, count(*) FILTER (change < 0) AS falling,
+                      count(*) FILTER (change = 0) AS unchanged, median(change) AS median_change
+               FROM ({DAILY_PRICE_CHANGE_SQL}) c GROUP BY date),
+news AS (SELECT date, count(*) AS headlines
+         FROM (SELECT DISTINCT date, title, published_at FROM ({STAGED_NEWS_SQL}) s) n GROUP BY date),
+market AS (SELECT date, count(*) AS coins, sum(market_cap) FILTER (NOT isnan(market_cap)) AS market_cap,
+                  sum(volume) FILTER (NOT isnan(volume)) AS volume
+           FROM ({DAILY_LAST_QUOTES_SQL}) q GROUP BY date)
+SELECT date, coins, market_cap, volume, coalesce(rising, 0) AS rising, coalesce(falling, 0) AS falling,
+       coalesce(unchanged, 0) AS unchanged, median_change, coalesce(headlines, 0) AS headlines
+FROM market LEFT JOIN moves USING (date) LEFT JOIN news USING (date)
+"""

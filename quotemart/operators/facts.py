@@ -150,3 +150,9 @@ LEFT JOIN (SELECT date_sk, coin_sk, CAST(sum(news_count) AS BIGINT) AS news_coun
 JOIN ({DIM_COIN_SQL}) c ON c.coin_sk = f.coin_sk
 JOIN ({DIM_DATE_SQL}) d ON d.date_sk = f.date_sk
 """
+
+NEWS_DAILY_BY_NAME_SQL = f"""
+SELECT d.date, c.coin_id, s.source, f.news_count
+FROM ({FACT_NEWS_DAILY_SQL}) f JOIN ({DIM_COIN_SQL}) c USING (coin_sk)
+JOIN ({DIM_DATE_SQL}) d USING (date_sk) JOIN ({DIM_SOURCE_SQL}) s USING (source_sk)
+"""

@@ -66,14 +66,18 @@ def late_quotes(raw_quotes: DataFrame) -> DataFrame:
 
 
 def late_news(raw_news: DataFrame) -> DataFrame:
-    """Articles crawled more than one day after their own publication day."""
+    """Articles crawled more than one day after their own publication day.
+
+    Where one instant is written with different offsets, the earliest day counts.
+    """
     rows = raw_news.select("url", parse_instant("published").alias("published_at"),
                            own_offset_day("published").alias("own_date"),
                            F.col("date").alias("crawl_date"))
     gap = F.datediff("crawl_date", "own_date")
-    return (rows.where(F.col("url").isNotNull() & F.col("published_at").isNotNull() & (gap > 1))
-            .distinct()
-            .withColumn("days_late", (gap - 1).cast("int")))
+    return (rows.where(F.col("url").isNotNull() & F.col("published_at").isNotNull())
+            .groupBy("url", "published_at", "crawl_date").agg(F.min("own_date").alias("own_date"))
+            .where(gap > 1)
+            .select("url", "published_at", "own_date", "crawl_date", (gap - 1).cast("int").alias("days_late")))
 
 
 def ticker_collisions(raw_quotes: DataFrame) -> DataFrame:
@@ -196,13 +200,14 @@ FROM ({VALID_QUOTES_SQL}) v WHERE crawl_date > date
 """
 
 LATE_NEWS_SQL = """
-SELECT DISTINCT url, published_at, own_date, crawl_date,
-       CAST(date_diff('day', own_date, crawl_date) - 1 AS INTEGER) AS days_late
+SELECT url, published_at, min(own_date) AS own_date, crawl_date,
+       CAST(date_diff('day', min(own_date), crawl_date) - 1 AS INTEGER) AS days_late
 FROM (SELECT url,
              CAST(TRY_CAST(published AS TIMESTAMPTZ) AT TIME ZONE 'UTC' AS TIMESTAMP) AS published_at,
              TRY_CAST(substr(published, 1, 10) AS DATE) AS own_date, date AS crawl_date
       FROM news_articles) n
-WHERE url IS NOT NULL AND published_at IS NOT NULL AND date_diff('day', own_date, crawl_date) > 1
+WHERE url IS NOT NULL AND published_at IS NOT NULL
+GROUP BY url, published_at, crawl_date HAVING date_diff('day', min(own_date), crawl_date) > 1
 """
 
 TICKER_COLLISIONS_SQL = f"""

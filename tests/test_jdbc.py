@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 import math
+import uuid
+
+import pytest
+from pyspark.sql import functions as F
 
 from quotemart import jobs
 from quotemart.operators import facts
+from quotemart.plans.jdbc_load import load_into_database
+from quotemart.plans.warehouse import Warehouse, stage_raw
+from quotemart.session import work_folder
+from quotemart.sources.jdbc import JdbcWarehouse
+from quotemart.sources.tables import RawTables
 from tests.compare import _rows, duck
 from tests.conftest import tables
 
@@ -15,10 +24,48 @@ def _nan_to_none(v):
 
 
 def test_database_answer_equals_reference_after_two_loads(spark):
-    # The job loads twice; the second load must append nothing.  Derby has no
-    # NaN, so NaN measures come back as NULL.
-    folder = tables("sf0.01")
-    got = jobs.load_warehouse_jdbc_job(spark, folder)
+    """A second load appends nothing.  Derby has no NaN, so NaN measures come back as NULL."""
+    folder = tables("odd")
+    database = {"url": f"jdbc:derby:memory:test_{uuid.uuid4().hex[:10]};create=true", "nan_as_null": True,
+                "properties": {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}}
+    jobs.load_warehouse_jdbc_job(spark, folder, **database)
+    got = jobs.load_warehouse_jdbc_job(spark, folder, **database)
     expected = duck(folder).sql(facts.REFRESH_WAREHOUSE_SQL).fetchall()
     assert _rows([tuple(r) for r in got.collect()]) == _rows(
         [tuple(_nan_to_none(v) for v in r) for r in expected])
+
+
+def test_failed_load_changes_nothing(spark):
+    db = JdbcWarehouse(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex[:10]};create=true",
+                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    db.load("fact", spark.range(3))
+    with pytest.raises(Exception, match="MISSING"):
+        db.load("fact", spark.range(3, 9), then=("DELETE FROM missing",))
+    assert sorted(r[0] for r in db.read("fact").collect()) == [0, 1, 2]
+
+
+def test_issued_keys_keep_their_meaning(spark):
+    """Coins, days and outlets that arrive later and sort earlier get new keys; stored facts stay as they are."""
+    folder = tables("odd")
+    raw = RawTables(spark, folder)
+    wh = Warehouse(spark, work_folder(spark, "test-warehouse"))
+    stage_raw(raw, wh)
+    quotes, news = wh.read("staged/quotes").checkpoint(), wh.read("staged/news").checkpoint()
+    middle = quotes.select(F.median(F.unix_date("date"))).first()[0]
+    db = JdbcWarehouse(spark, f"jdbc:derby:memory:test_{uuid.uuid4().hex[:10]};create=true",
+                       {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}, nan_as_null=True)
+    wh.overwrite("staged/quotes", quotes.where((F.unix_date("date") <= middle) & (F.col("coin_id") > "c")))
+    wh.overwrite("staged/news", news.where((F.unix_date("date") <= middle) & (F.col("source") > "c")))
+    load_into_database(wh, db)
+
+    def held(table, *columns):
+        return {tuple(r) for r in db.read(table).select(*columns).collect()}
+
+    wanted = [("dim_coin", "coin_sk", "coin_id"), ("dim_date", "date_sk", "date"), ("dim_source", "source_sk", "source"),
+              ("fact_market", "date_sk", "coin_sk", "price")]
+    before = [held(*x) for x in wanted]
+    wh.overwrite("staged/quotes", quotes)
+    wh.overwrite("staged/news", news)
+    load_into_database(wh, db)
+    after = [held(*x) for x in wanted]
+    assert all(a <= b for a, b in zip(before, after)) and len(before[0]) < len(after[0])

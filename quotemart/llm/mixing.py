@@ -6,50 +6,66 @@ and must place it before slot ``(k + 1) / w``; every slot takes the released
 block with the earliest deadline.  At any slot each source is then less than one
 block away from its share, as long as it has documents left.
 
-Shares are whole numbers of slots in a cycle, so one cycle's schedule, worked
-out once, places every block of every later cycle.
+Shares are exact and the schedule does not repeat, so this holds for any number
+of blocks and sources.  It is worked out on the driver from the sources' weights
+and sizes, in some microseconds and 20 bytes for each block.
 """
 
 from __future__ import annotations
 
+import heapq
+import math
+from array import array
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.llm.tables import written
 
-#: Slots in a cycle of the schedule: weights are met to half a slot.
-CYCLE = 1000
 #: Characters of text in a block.
 BLOCK_CHARS = 100_000
 #: Documents that are numbered in one group.
 GROUP_ROWS = 10_000
 
-_SCHEDULE = """
-aggregate(sequence(0, cycle - 1),
-  named_struct('placed', transform(shares, s -> 0L), 'picks', cast(array() as array<int>)),
-  (state, slot) -> transform(
-    array(array_min(filter(transform(shares, (s, i) ->
-      if(state.placed[i] * cycle div s.share <= slot,
-         named_struct('deadline', ((state.placed[i] + 1) * cycle + s.share - 1) div s.share, 'i', i), null)), x -> x is not null)).i),
-    pick -> named_struct('placed', transform(state.placed, (n, i) -> if(i = pick, n + 1, n)),
-                         'picks', concat(state.picks, array(pick))))[0]).picks
-"""
+#: Slots are numbered below this.
+_LAST_SLOT = 2**62
 
 
-def cycle_slots(weights: DataFrame, cycle: int = CYCLE) -> DataFrame:
-    """``source``, ``share``, ``cycle``, ``turn`` and ``slot``: where a source's blocks stand in one cycle.
+def block_slots(weights: list[float], blocks: list[int]) -> tuple[array, array, array]:
+    """Source, number within the source and slot of every block, by slot.
 
-    ``weights`` has one row per source with a positive ``weight``, up to some
-    thousands of sources.  Every source gets at least one slot.
+    ``weights`` and ``blocks`` have the weight and the number of blocks of each
+    source.  Sources without a positive weight follow after all others, in equal
+    parts; so do those with too little weight to number their slots.
     """
-    whole = F.sum("weight").over(Window.partitionBy(F.lit(1)))
-    shares = weights.select("source", F.greatest(F.lit(1), F.round(F.col("weight") * cycle / whole)).cast("long").alias("share"))
-    one = (shares.agg(F.sort_array(F.collect_list(F.struct("source", "share"))).alias("shares"), F.sum("share").cast("int").alias("cycle"))
-           .where("cycle > 0").withColumn("picks", F.expr(_SCHEDULE)))
-    placed = one.select("shares", "cycle", F.posexplode("picks").alias("slot", "pick"))
-    turn = F.row_number().over(Window.partitionBy("pick").orderBy("slot")) - 1
-    return placed.select(F.expr("shares[pick].source").alias("source"), F.expr("shares[pick].share").alias("share"), "cycle",
-                         turn.alias("turn"), "slot")
+    picks, numbers, slots = array("i"), array("q"), array("q")
+    ratios = [w.as_integer_ratio() if 0 < w < math.inf else (0, 1) for w in weights]
+    common = max((d for _, d in ratios), default=1)
+    units = [n * (common // d) for n, d in ratios]
+    whole = sum(units)
+    weighted = [i for i, u in enumerate(units) if u and blocks[i] * whole // u < _LAST_SLOT]
+    others = sorted(set(range(len(units))) - set(weighted))
+    slot = 0
+    for group, shares in ((weighted, units), (others, [1] * len(units))):
+        first, whole, done = slot, sum(shares[i] for i in group), [0] * len(units)
+        waiting, released = [(first, i) for i in group if blocks[i]], []
+        while waiting or released:
+            if not released:
+                slot = max(slot, waiting[0][0])
+            while waiting and waiting[0][0] <= slot:
+                _, i = heapq.heappop(waiting)
+                heapq.heappush(released, (-(-(done[i] + 1) * whole // shares[i]), i))
+            _, i = heapq.heappop(released)
+            picks.append(i)
+            numbers.append(done[i])
+            slots.append(slot)
+            done[i] += 1
+            slot += 1
+            if done[i] < blocks[i]:
+                heapq.heappush(waiting, (first + done[i] * whole // shares[i], i))
+    return picks, numbers, slots
 
 
 def tempered_weights(sized: DataFrame, exponent: float = 0.5) -> DataFrame:
@@ -66,19 +82,25 @@ def mixed_order(documents: DataFrame, weights: DataFrame | None = None, id_colum
     reading by slot and place gives the mixture.  ``weights`` has columns
     ``source`` and ``weight``; without it, sources weigh the square root of their
     size.  Every document occurs once: when a source ends, its slots stay free.
-    A source without weight gets one slot a cycle, and null is a source of its
+    Sources without weight follow after the others, and null is a source of its
     own.  A null text has no size.  Rows with a null id are left out, rows that
     repeat an id are placed one by one, and other columns are ignored.
     """
     sized = written(documents.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(source_column), F.lit("")).alias("source"),
                                      F.coalesce(F.length(text_column), F.lit(0)).cast("long").alias("size")).where("id is not null"), "text-sizes")
-    totals = sized.groupBy("source").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("groups"))
     if weights is None:
         weights = tempered_weights(sized)
-    weights = totals.select("source").join(weights.select(F.coalesce("source", F.lit("")).alias("source"), "weight"), "source", "left").na.fill(0.0)
-
-    # One row per source or slot: broadcasting them keeps a large source from being dealt to one task.
-    grouped = sized.join(F.broadcast(totals), "source").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
+    weights = weights.groupBy(F.coalesce("source", F.lit("")).alias("source")).agg(F.sum(F.col("weight").cast("double")).alias("weight"))
+    totals = (sized.groupBy("source").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("chars"))
+              .join(weights, "source", "left").na.fill(0.0, ["weight"]).orderBy("source").collect())
+    spark = documents.sparkSession
+    sources = spark.createDataFrame(pa.table({"source": pa.array([r.source for r in totals], pa.string()), "number": pa.array(range(len(totals)), pa.int32()),
+                                              "groups": pa.array([-(-r.n // GROUP_ROWS) for r in totals], pa.int64())}))
+    scheduled = block_slots([r.weight for r in totals], [r.chars // block_chars + 1 for r in totals])
+    slots = written(spark.createDataFrame(pa.table(dict(zip(("number", "block", "slot"), map(np.asarray, scheduled))))), "mixture-slots")
+
+    # One row per source: broadcasting them keeps a large source from being dealt to one task.
+    grouped = sized.join(F.broadcast(sources), "source").withColumn("part", F.pmod(F.xxhash64("id"), "groups"))
     parts = grouped.groupBy("source", "part").agg(F.sum("size").alias("part_size"))
     before = Window.partitionBy("source").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.select("source", "part", F.coalesce(F.sum("part_size").over(before), F.lit(0)).alias("start"))
@@ -86,8 +108,4 @@ def mixed_order(documents: DataFrame, weights: DataFrame | None = None, id_colum
     placed = (grouped.withColumn("ahead", F.coalesce(F.sum("size").over(within), F.lit(0))).join(parts, ["source", "part"])
               .withColumn("place", F.col("start") + F.col("ahead")).withColumn("block", F.expr(f"place div {int(block_chars)}")))
 
-    slots = written(cycle_slots(weights), "mixture-cycle")
-    shares = slots.select("source", "share", "cycle").distinct()
-    return (placed.join(F.broadcast(shares), "source").withColumn("turn", F.expr("block % share"))
-            .join(F.broadcast(slots.select("source", "turn", F.col("slot").alias("first"))), ["source", "turn"])
-            .select(F.col("id").alias(id_column), "source", "block", F.expr("block div share * cycle + first").alias("slot"), "place"))
+    return placed.join(slots, ["number", "block"]).select(F.col("id").alias(id_column), "source", "block", "slot", "place")

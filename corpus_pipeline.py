@@ -10,7 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.llm.exact_dedup import exact_duplicates
+from quotemart.llm.exact_dedup import exact_duplicates, text_digest
 from quotemart.llm.mixing import mixed_order
 from quotemart.llm.pieces import encode_documents
 from quotemart.llm.quality import quality_verdicts
@@ -25,14 +25,20 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts."""
-    return docs.join(exact_duplicates(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """One document of each group of equal texts, also where rows repeat an id."""
+    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256").distinct()
+    return _one_of_each(docs).join(kept, ["doc_id", "text_sha256"], "left_semi").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by five-word shingles, of which linked texts share 80 %."""
     first = similar_documents(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    return _one_of_each(docs.join(first, "doc_id", "left_semi")).select(docs.columns)
+
+
+def _one_of_each(docs: DataFrame) -> DataFrame:
+    """One row for each id and lower-cased text, with the text's digest as ``text_sha256``."""
+    return docs.withColumn("text_sha256", text_digest("text")).dropDuplicates(["doc_id", "text_sha256"])
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

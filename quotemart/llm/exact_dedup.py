@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.llm import golomb
@@ -83,6 +83,15 @@ def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["id", "digest", "suspect"])
 
 
+def _lowered(column: str) -> Column:
+    return F.translate(F.coalesce(column, F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+
+
+def text_digest(column: str) -> Column:
+    """Hex digest of a text column, the same for all texts that count as equal."""
+    return F.sha2(_lowered(column), 256)
+
+
 def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Every document with the one that stays of its group of equal texts.
 
@@ -103,8 +112,7 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
                    .mapInArrow(_unpack, "id long, digest binary, suspect boolean"), "fingerprints")
 
     suspects = rows.where("suspect").select("id")
-    lowered = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    groups = (texts.join(suspects, "id", "left_semi").groupBy(lowered.alias("text"))
+    groups = (texts.join(suspects, "id", "left_semi").groupBy(_lowered("text").alias("text"))
               .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .where("group_size > 1")
               .select(F.unhex(F.sha2("text", 256)).alias("digest"), "keep_id", "group_size"))

@@ -1,7 +1,8 @@
 """A training corpus from raw documents: rules, duplicates, mixture, token ids.
 
 Each stage takes the documents its predecessor kept and returns those it keeps,
-with their columns unchanged; the last one returns piece ids.
+with their columns unchanged; the mixture adds its order, and the last one
+returns piece ids in that order.
 """
 
 from __future__ import annotations
@@ -9,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemart.llm.exact_dedup import exact_duplicates, text_digest
 from quotemart.llm.mixing import mixed_order
@@ -42,16 +44,27 @@ def _one_of_each(docs: DataFrame) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in the order of the mixture: partition after partition, row after row."""
-    order = mixed_order(docs).select("doc_id", "slot", "place").dropDuplicates(["doc_id"])
-    return docs.join(order, "doc_id").repartitionByRange("slot", "place", "doc_id").sortWithinPartitions("slot", "place", "doc_id").select(docs.columns)
+    """All documents in the order of the mixture, which the added columns ``slot`` and ``place`` keep."""
+    order = mixed_order(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("first")).select("doc_id", "first.*")
+    return in_order(docs.drop("slot", "place").join(order, "doc_id"))
+
+
+def in_order(docs: DataFrame) -> DataFrame:
+    """Partition after partition, row after row in the order of the mixture."""
+    return docs.repartitionByRange(*ORDER).sortWithinPartitions(*ORDER)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document."""
-    return encode_documents(docs, model_file())
+    """Piece ids of every document, in the order of the mixture.
+
+    Files are read back by size, not by name, so the documents are sorted again.
+    """
+    return encode_documents(in_order(docs), model_file(), other_columns=ORDER[:2])
 
 
+#: Columns that give the order of the mixture.
+ORDER = ("slot", "place", "doc_id")
+
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
     ("quality rules", drop_rejected),
     ("exact copies", drop_copies),
@@ -62,8 +75,11 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to the documents; each stage's result is written and read back."""
+    """Apply all stages to the documents; each stage's result is written and read back.
+
+    The piece ids come in the order of the mixture.
+    """
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
         docs = written(stage(spark, docs, tables_dir), name.replace(" ", "-"))
-    return docs
+    return docs.orderBy(*ORDER)

@@ -16,11 +16,12 @@ are and mark a word's start with a space before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from quotemart.llm.tables import id_and_text
 from quotemart.llm.words import mix, prefix_sums, span_hashes, text_chunks
@@ -266,16 +267,19 @@ class Encoder:
         return [raw[totals[a] + 1:totals[b]] if b > a else b"" for a, b in zip(begins[:-1], begins[1:])]
 
 
-def encode_documents(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def encode_documents(documents: DataFrame, model_file: str, id_column: str = "doc_id", text_column: str = "text",
+                     other_columns: Sequence[str] = ()) -> DataFrame:
     """``id_column``, ``pieces`` (ids), ``n_pieces`` and ``restored``: whether decoding gives the text back.
 
     ``model_file`` is read on the driver.  Null and empty texts have no pieces.
     A text is not restored only if it contains the mark U+2581, which stands for
     a space, or characters that a vocabulary without byte pieces lacks.  Rows
-    with a null id are left out, rows that repeat an id are encoded one by one,
-    and other columns are ignored.
+    with a null id are left out and rows that repeat an id are encoded one by one.
+    ``other_columns`` are returned unchanged, the rest is ignored, and the rows of
+    a partition keep their order.
     """
     shared = documents.sparkSession.sparkContext.broadcast(Vocabulary(model_file))
+    others = documents.select(*other_columns).schema if other_columns else StructType()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
@@ -284,9 +288,12 @@ def encode_documents(documents: DataFrame, model_file: str, id_column: str = "do
                 pieces, begins = encoder.encode(texts)
                 restored = [a == b for a, b in zip(encoder.decode(pieces, begins), texts)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, len(texts)), pa.ListArray.from_arrays(pa.array(begins.astype(np.int32)), pa.array(pieces)),
-                                                  pa.array(np.diff(begins)), pa.array(restored, pa.bool_())], ["id", "pieces", "n_pieces", "restored"])
+                                                  pa.array(np.diff(begins)), pa.array(restored, pa.bool_()),
+                                                  *(x.slice(begin, len(texts)) for x in batch.columns[2:])],
+                                                 ["id", "pieces", "n_pieces", "restored", *other_columns])
 
-    return (id_and_text(documents, id_column, text_column).mapInArrow(run, "id long, pieces array<int>, n_pieces long, restored boolean")
+    returned = StructType.fromDDL("id long, pieces array<int>, n_pieces long, restored boolean")
+    return (id_and_text(documents, id_column, text_column, other_columns).mapInArrow(run, StructType(returned.fields + others.fields))
             .withColumnRenamed("id", id_column))
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
-def id_and_text(frame: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """``id`` as a long and ``text`` with null as the empty text; rows without an id are left out."""
+def id_and_text(frame: DataFrame, id_column: str, text_column: str, other_columns: Sequence[str] = ()) -> DataFrame:
+    """``id`` as a long, ``text`` with null as the empty text, and other columns; rows without an id are left out."""
     return frame.select(F.col(id_column).cast("long").alias("id"),
-                        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text")).where("id is not null")
+                        F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), *other_columns).where("id is not null")
 
 
 def written(frame: DataFrame, name: str) -> DataFrame:

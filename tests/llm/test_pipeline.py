@@ -1,6 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
 import corpus_pipeline
+from quotemart.llm.tables import written
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -18,3 +19,14 @@ def test_repeated_rows_leave_one_near_copy(spark):
     text = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame([(1, text, "en", "a")] * 2 + [(5, text + " more", "en", "a"), (6, "quite another text", "en", "a")], SCHEMA).repartition(3)
     assert sorted(r.doc_id for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()) == [1, 6]
+
+
+def test_piece_ids_come_in_the_order_of_the_mixture(spark):
+    # Later documents are longer, so files come back in another order than they were written in.
+    docs = spark.createDataFrame([(i, f"text {i} " * (1 + i % 7 * 40), "en", "abc"[i % 3]) for i in range(600)], SCHEMA)
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    wanted = [r.doc_id for r in mixed.collect()]
+    stored = written(mixed.repartition(5, "doc_id"), "mixed")
+    encoded = corpus_pipeline.encode_texts(spark, stored, "")
+    assert [r.doc_id for r in encoded.collect()] == wanted
+    assert [r.doc_id for r in written(encoded, "encoded").orderBy("slot", "place", "doc_id").collect()] == wanted

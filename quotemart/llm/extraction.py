@@ -4,6 +4,9 @@ A page is cut into blocks of text.  The first pass decides blocks by where they
 stand (article, menu, advert, form, comments and the like), by link density,
 length and density of stop words.  Short blocks that stay undecided take, in the
 second pass, the label of their nearest decided neighbours.
+
+A class or id alone is a weak sign: it may name what an element contains.  So an
+article within such an element is the page's main text if there is no other.
 """
 
 from __future__ import annotations
@@ -12,6 +15,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,7 +34,7 @@ _UNSEEN = frozenset("script style noscript template svg iframe object select tex
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong "
                     "sub sup time tt u var wbr".split())
-_ASIDE = frozenset("nav aside form dialog menu fieldset".split())
+_ASIDE = frozenset("nav aside dialog menu fieldset".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary dialog alertdialog search menu form".split())
 _ASIDE_NAMES = frozenset("""
 ad ads advert adverts advertisement advertising adsense sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices popup
@@ -47,13 +51,15 @@ _NAME_PARTS = re.compile(r"[a-z]+")
 LINK_DENSITY = 0.5
 #: Characters below which a block is too short to judge by itself, and the share of stop words of running text.
 SHORT, STOP_DENSITY = 70, 0.1
+#: Share of stop words on a whole page below which its language is taken to be an unknown one.
+KNOWN_DENSITY = 0.02
 
 
 @dataclass
 class Block:
     text: str
     linked: int
-    place: str  # "article", "aside" or "" for neither
+    place: str  # "article", "aside", "named" (aside by name alone), "nested" (an article in there) or "" for none of them
 
 
 class _Blocks(HTMLParser):
@@ -92,13 +98,17 @@ class _Blocks(HTMLParser):
             return "unseen"
         values = {k: v or "" for k, v in attributes if k in ("class", "id", "role", "hidden", "aria-hidden")}
         names = set(_NAME_PARTS.findall(f"{values.get('class', '')} {values.get('id', '')}".lower()))
-        if tag in _ASIDE or values.get("role", "").lower() in _ASIDE_ROLES or "hidden" in values or names & _ASIDE_NAMES:
-            return "aside"
-        if self.place != "article" and (tag in ("header", "footer") or names & _PAGE_NAMES):
-            return "aside"
-        if tag == "footer":
+        inside, article = self.place in ("article", "nested"), tag in ("article", "main")
+        if (tag in _ASIDE or tag == "footer" or tag == "header" and not inside
+                or values.get("role", "").lower() in _ASIDE_ROLES or "hidden" in values):
             return "aside"
-        return "article" if tag in ("article", "main") else self.place
+        if tag == "form" or names & _ASIDE_NAMES or names & _PAGE_NAMES and not inside:
+            if inside or article and self.place == "named":
+                return "aside"
+            return "nested" if article else "named"
+        if article:
+            return "nested" if self.place in ("named", "nested") else "article"
+        return self.place
 
     def handle_starttag(self, tag: str, attributes: list) -> None:
         if tag not in _INLINE:
@@ -142,26 +152,59 @@ def text_blocks(html: str) -> list[Block]:
     return [b for b in parser.blocks if b.place != "unseen"]
 
 
-def _decided(block: Block, has_article: bool) -> bool | None:
+def _stop_words(text: str) -> tuple[int, int]:
+    """How many of a text's words are stop words, and how many words it has."""
+    words = text.lower().split()
+    return sum(w.strip(".,;:!?\"'") in STOP_WORDS for w in words), len(words)
+
+
+def _is_running_text(text: str, known_language: bool) -> bool:
+    found, words = _stop_words(text)
+    return not known_language or found >= STOP_DENSITY * words
+
+
+def _decided(block: Block, has_article: bool, known_language: bool) -> bool | None:
     """Whether a block belongs to the main text; None if it is too short to tell."""
-    if block.place == "aside" or has_article and block.place != "article":
+    if block.place == "aside":
         return False
     if block.linked > LINK_DENSITY * len(block.text):
         return False if block.linked > SHORT or not has_article else None
     if len(block.text) < SHORT:
         return None
-    if has_article:
-        return True
-    words = block.text.lower().split()
-    return sum(w.strip(".,;:!?\"'") in STOP_WORDS for w in words) >= STOP_DENSITY * len(words)
+    return has_article or _is_running_text(block.text, known_language)
+
+
+def _settle_places(blocks: list[Block]) -> None:
+    """Leave only "article", "aside" and "": nested articles count if no other text is the page's main one."""
+    sizes = {place: sum(len(b.text) - b.linked for b in blocks if b.place == place) for place in ("nested", "")}
+    nested = "aside" if any(b.place == "article" for b in blocks) or sizes["nested"] < sizes[""] else "article"
+    for block in blocks:
+        block.place = {"nested": nested, "named": "aside"}.get(block.place, block.place)
+
+
+def _join_short(blocks: list[Block], labels: list[bool | None], known_language: bool) -> list[bool | None]:
+    """Labels of a page without any long block of main text: short blocks in a row are judged as one."""
+    out = []
+    for short, run in groupby(zip(blocks, labels), lambda x: x[1] is None):
+        run = list(run)
+        text = " ".join(b.text for b, _ in run)
+        out += [len(text) >= SHORT and _is_running_text(text, known_language)] * len(run) if short else [x for _, x in run]
+    return out
 
 
 def main_text(html: str) -> str:
     """The page's article, one line for each block."""
     blocks = text_blocks(html)
+    _settle_places(blocks)
     has_article = any(b.place == "article" for b in blocks)
     blocks = [b for b in blocks if b.place == "article" or not has_article]
-    labels = [_decided(b, has_article) for b in blocks]
+    known_language = True
+    if not has_article:
+        found, words = _stop_words(" ".join(b.text for b in blocks if b.place != "aside"))
+        known_language = found >= KNOWN_DENSITY * words
+    labels = [_decided(b, has_article, known_language) for b in blocks]
+    if not has_article and True not in labels:
+        labels = _join_short(blocks, labels, known_language)
     before, last = [], None
     for label in labels:
         last = label if label is not None else last

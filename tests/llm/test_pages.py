@@ -24,6 +24,25 @@ def test_pages_without_an_article_follow_the_density_rules():
         "It was the first of the days that the people of the town had to go to the river and back.\nThey did.")
 
 
+def test_names_of_surrounding_elements_do_not_hide_the_article():
+    article, teaser = "<h1>News</h1><p>It was the first of the days that the people had to go to the river.</p>", "<article><p>Read this too.</p></article>"
+    wanted = "News\nIt was the first of the days that the people had to go to the river."
+    assert main_text(f"<div class='layout has-sidebar'><article>{article}</article><div id=comments><article class=comment>Good.</article></div></div>") == wanted
+    assert main_text(f"<form id=page><main>{article}<div class=comments>{teaser}</div></main></form>") == wanted
+    assert main_text(f"<article class='post category-social'>{article}</article>") == wanted
+    assert main_text(f"<article>{article}</article><div class=related>{teaser}</div>") == wanted
+    assert main_text(f"<div>{article}</div><div class=related>{teaser}</div>") == wanted
+
+
+def test_pages_in_other_languages_and_of_short_lines_keep_their_text():
+    menu = "<ul>" + "<li><a href=/x>Главная страница сайта</a></li>" * 5 + "</ul>"
+    russian = "Утром жители города пошли к реке, потому что вода поднялась выше обычного уровня."
+    assert main_text(f"<div>{menu}</div><div><p>{russian}</p><p>Так было.</p></div>") == f"{russian}\nТак было."
+    lines = ["The river is on the left,", "the town is on the right,", "and the road to the sea", "is in the light."]
+    assert main_text(f"<div>{menu}</div>" + "".join(f"<p>{x}</p>" for x in lines)) == "\n".join(lines)
+    assert main_text("<div>Home</div>") == ""
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(*row, "x", 1) for row in rows], "page_id long, url string, html string, digest string, start int").repartition(3)
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quotemart.llm.collocations import collocations
 from quotemart.llm.domain_score import domain_scores
 from quotemart.llm.exact_dedup import exact_duplicates
 from quotemart.llm.extraction import extract_pages
@@ -17,6 +19,7 @@ from quotemart.llm.mixing import mixed_order
 from quotemart.llm.personal_data import personal_data
 from quotemart.llm.pieces import encode_documents
 from quotemart.llm.quality import quality_verdicts
+from quotemart.llm.sharding import balanced_shards
 from quotemart.llm.shingle_join import similar_documents
 from quotemart.llm.tables import read_table
 from quotemart.llm.toxicity import toxicity_scores
@@ -78,3 +81,18 @@ def model_file() -> str:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's SentencePiece ids."""
     return encode_documents(read_table(spark, tables_dir, "documents"), model_file())
+
+
+def strongest_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, tables_dir, "documents"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's place in one of eight shards of equal bytes.
+
+    The shards follow the ``bytes`` law, so adding a shard deals all documents anew
+    and ``grown_shard`` stays null.
+    """
+    return (balanced_shards(read_table(spark, tables_dir, "documents"), shards=8)
+            .select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")))

@@ -216,6 +216,34 @@ def incremental_load_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return wh.read("fact_market")
 
 
+def update_existing_warehouse_job(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                                  cutoff: str = MARKET_CUTOFF, as_of=REPORT_AS_OF) -> DataFrame:
+    """Update the warehouse in ``warehouse_dir`` with all new raw rows; returns the coin-day answer.
+
+    Without a folder, a warehouse built from the files crawled through
+    ``cutoff`` is updated.
+    """
+    raw = _raw(spark, tables_dir)
+    wh = wh_plan.Warehouse(spark, warehouse_dir or work_folder(spark, "warehouse"))
+    if warehouse_dir is None:
+        wh_plan.refresh_warehouse(RawTables(spark, tables_dir, cutoff), wh, EXISTING_AS_OF)
+    return inc_plan.update_warehouse(raw, wh, as_of)
+
+
+# Crawl days after which the default history publishes a version; None for all files.
+PUBLISHED_AFTER = ("2026-03-15", "2026-03-22", None)
+
+
+def publish_warehouse_versions_job(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None,
+                                   crawled_until=PUBLISHED_AFTER, as_of=REPORT_AS_OF) -> DataFrame:
+    """Refresh a warehouse once for each crawl day given; returns the answer of every version."""
+    use_utc(spark)
+    wh = wh_plan.Warehouse(spark, warehouse_dir or work_folder(spark, "warehouse"))
+    for day in crawled_until:
+        wh_plan.refresh_warehouse(RawTables(spark, tables_dir, day), wh, as_of)
+    return wh_plan.published_answers(wh)
+
+
 def reload_recent_market_days_job(spark: SparkSession, tables_dir: str,
                                   cutoff: str = MARKET_CUTOFF, recent_days: int = 3) -> DataFrame:
     """Reload the latest ``recent_days`` loaded days and all later days of the market fact."""
@@ -242,14 +270,14 @@ def merge_dim_coin_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKE
                        as_of=REPORT_AS_OF) -> DataFrame:
     """Upsert all staged coins into a coin dimension built up to ``cutoff``."""
     wh = _existing_dimensions(spark, tables_dir, cutoff)
-    wh.replace("dim_coin", dimensions.merge_dim_coin(wh.read("dim_coin"), wh.read("staged/quotes"), as_of))
+    wh.overwrite("dim_coin", dimensions.merge_dim_coin(wh.read("dim_coin"), wh.read("staged/quotes"), as_of))
     return wh.read("dim_coin")
 
 
 def merge_dim_date_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKET_CUTOFF) -> DataFrame:
     """Upsert all staged days into a date dimension built up to ``cutoff``."""
     wh = _existing_dimensions(spark, tables_dir, cutoff)
-    wh.replace("dim_date", dimensions.merge_dim_date(wh.read("dim_date"), wh.read("staged/quotes"),
+    wh.overwrite("dim_date", dimensions.merge_dim_date(wh.read("dim_date"), wh.read("staged/quotes"),
                                                      wh.read("staged/news")))
     return wh.read("dim_date")
 
@@ -257,7 +285,7 @@ def merge_dim_date_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKE
 def merge_dim_source_job(spark: SparkSession, tables_dir: str, cutoff: str = MARKET_CUTOFF) -> DataFrame:
     """Upsert all staged sources into a source dimension built up to ``cutoff``."""
     wh = _existing_dimensions(spark, tables_dir, cutoff)
-    wh.replace("dim_source", dimensions.merge_dim_source(wh.read("dim_source"), wh.read("staged/news")))
+    wh.overwrite("dim_source", dimensions.merge_dim_source(wh.read("dim_source"), wh.read("staged/news")))
     return wh.read("dim_source")
 
 

@@ -11,9 +11,13 @@ from __future__ import annotations
 from datetime import timezone
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quotemart.operators import dimensions, facts, incremental
-from quotemart.plans.warehouse import Warehouse
+from quotemart.operators import dimensions, facts, incremental, staging
+from quotemart.operators.lookup import symbol_lookup
+from quotemart.plans.warehouse import CRAWLED_THROUGH, Warehouse, answer, last_crawl_day, stage_raw
+from quotemart.session import use_utc
+from quotemart.sources.tables import RawTables
 
 
 def market_mark(wh: Warehouse):
@@ -45,12 +49,21 @@ def load_market_increment(wh: Warehouse) -> DataFrame:
 
 
 def load_news_increment(wh: Warehouse) -> DataFrame:
-    """Append instant-grain news counts published after the mark; returns them."""
+    """Append instant-grain news counts published after the mark and recount their days; returns the instants."""
     mark = news_mark(wh)
     increment = incremental.news_increment(wh.read("staged/news"), mark, wh.read("dim_coin"),
                                            wh.read("dim_date"), wh.read("dim_source"))
-    return _append_if_nonempty(wh, "fact_news_instant",
-                               increment.select(*facts.FACT_NEWS_INSTANT_COLUMNS))
+    with wh.changes() as new:
+        added = _append_if_nonempty(new, "fact_news_instant", increment.select(*facts.FACT_NEWS_INSTANT_COLUMNS))
+        _recount_daily_news(new, [r.date_sk for r in added.select("date_sk").distinct().collect()])
+    return added
+
+
+def _recount_daily_news(wh: Warehouse, date_keys: list[int]) -> None:
+    """Sum the instant news fact again for some days of the daily one."""
+    if date_keys or not wh.exists("fact_news_daily"):
+        days = wh.read_or_empty("fact_news_instant").where(F.col("date_sk").isin(date_keys))
+        wh.replace_partitions("fact_news_daily", facts.daily_from_instant(days), also=date_keys)
 
 
 def incremental_load(wh: Warehouse, as_of=None, merge_members: bool = True) -> tuple[DataFrame, DataFrame]:
@@ -59,9 +72,42 @@ def incremental_load(wh: Warehouse, as_of=None, merge_members: bool = True) -> t
     Existing surrogate keys never change, so facts already loaded keep
     pointing at the right members.  Returns the appended rows of each fact.
     """
-    if merge_members:
-        merge_dimensions(wh, as_of)
-    return load_market_increment(wh), load_news_increment(wh)
+    with wh.changes() as new:
+        if merge_members:
+            merge_dimensions(new, as_of)
+        return load_market_increment(new), load_news_increment(new)
+
+
+def stage_new_raw(raw: RawTables, wh: Warehouse) -> None:
+    """Merge the crawl days since the last staging into the staged tables.
+
+    The last staged crawl day is read again, because it may have been staged
+    while files still arrived; staging a row twice changes nothing.
+    """
+    through = wh.note(CRAWLED_THROUGH)
+    if through is None:
+        return stage_raw(raw, wh)
+    quotes, news = (rows.where(F.col("date") >= F.lit(through).cast("date")) for rows in (raw.coin_quotes(), raw.news_articles()))
+    with wh.changes() as new:
+        new.merge_partitions("staged/quotes", staging.stage_quotes(quotes), staging.quote_survivors)
+        new.merge_partitions("staged/news", staging.stage_news(news, symbol_lookup(raw.coin_symbols())), staging.news_survivors)
+        new.set_note(CRAWLED_THROUGH, max(through, last_crawl_day(raw) or through))
+
+
+def update_warehouse(raw: RawTables, wh: Warehouse, as_of=None) -> DataFrame:
+    """Bring a warehouse up to date with newly crawled files; returns the coin-day answer.
+
+    Stages the new crawl days, merges the dimensions (stored keys keep their
+    meaning), appends market days and headlines past the loaded marks, and
+    recounts the daily news of the days that gained headlines.  Everything is
+    published as one version.  Without an earlier version all tables are built;
+    a rerun without new files appends nothing.
+    """
+    use_utc(wh.spark)
+    with wh.changes() as new:
+        stage_new_raw(raw, new)
+        incremental_load(new, as_of)
+    return answer(wh)
 
 
 def reload_recent_market_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
@@ -77,7 +123,7 @@ def reload_recent_market_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
     rebuilt = (facts.fact_market(wh.read("staged/quotes"), wh.read("dim_coin"), dim_date)
                .join(window, "date_sk", "left_semi")
                .select(*facts.FACT_MARKET_COLUMNS))
-    wh.replace_partitions("fact_market", rebuilt)
+    wh.replace_partitions("fact_market", rebuilt, also=[r.date_sk for r in window.collect()])
     return wh.read("fact_market")
 
 
@@ -87,9 +133,10 @@ def merge_dimensions(wh: Warehouse, as_of=None) -> None:
     New members are written before any fact that uses them.
     """
     quotes, news = wh.read("staged/quotes"), wh.read("staged/news")
-    wh.replace("dim_coin", dimensions.merge_dim_coin(wh.read_or_empty("dim_coin"), quotes, as_of))
-    wh.replace("dim_date", dimensions.merge_dim_date(wh.read_or_empty("dim_date"), quotes, news))
-    wh.replace("dim_source", dimensions.merge_dim_source(wh.read_or_empty("dim_source"), news))
+    with wh.changes() as new:
+        new.overwrite("dim_coin", dimensions.merge_dim_coin(wh.read_or_empty("dim_coin"), quotes, as_of))
+        new.overwrite("dim_date", dimensions.merge_dim_date(wh.read_or_empty("dim_date"), quotes, news))
+        new.overwrite("dim_source", dimensions.merge_dim_source(wh.read_or_empty("dim_source"), news))
 
 
 def reload_recent_news_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
@@ -108,5 +155,8 @@ def reload_recent_news_days(wh: Warehouse, recent_days: int = 3) -> DataFrame:
                                        wh.read("dim_source"))
                .join(window, "date_sk", "left_semi")
                .select(*facts.FACT_NEWS_INSTANT_COLUMNS))
-    wh.replace_partitions("fact_news_instant", rebuilt)
+    reloaded = [r.date_sk for r in window.collect()]
+    with wh.changes() as new:
+        new.replace_partitions("fact_news_instant", rebuilt, also=reloaded)
+        _recount_daily_news(new, reloaded)
     return wh.read("fact_news_instant")

@@ -7,6 +7,7 @@ column's type never depends on what one file happens to contain.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quotemart import schemas
 from quotemart.sources.files import scan_headerless_csv, scan_jsonl
@@ -24,11 +25,16 @@ RAW_SCHEMAS = {
 
 
 class RawTables:
-    """The raw tables kept as ``<folder>/<name>.parquet``."""
+    """The raw tables kept as ``<folder>/<name>.parquet``.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    With ``crawled_until``, quotes and news are those that had been crawled by
+    the end of that day.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, crawled_until: str | None = None):
         self.spark = spark
         self.folder = folder.rstrip("/")
+        self.crawled_until = crawled_until
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -36,11 +42,15 @@ class RawTables:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
+    def _crawled(self, name: str) -> DataFrame:
+        rows = self.read(name)
+        return rows if self.crawled_until is None else rows.where(F.col("date") <= F.lit(self.crawled_until).cast("date"))
+
     def coin_quotes(self) -> DataFrame:
-        return self.read("coin_quotes")
+        return self._crawled("coin_quotes")
 
     def news_articles(self) -> DataFrame:
-        return self.read("news_articles")
+        return self._crawled("news_articles")
 
     def coin_symbols(self) -> DataFrame:
         return self.read("coin_symbols")

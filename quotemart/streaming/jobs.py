@@ -15,8 +15,7 @@ with ``foreachBatch``:
 Both steps are idempotent, so a micro-batch replayed after a failure or a
 restart changes nothing, and the checkpoint guarantees each file is taken
 once.  No watermark drops late files: a day is recomputed whenever a file
-for it arrives, however late.  Merged rows are checkpointed before they
-overwrite the partitions they were read from.
+for it arrives, however late.
 """
 
 from __future__ import annotations
@@ -45,34 +44,6 @@ def raw_stream(spark: SparkSession, landing_dir: str, schema, fmt: str = "json",
 STAGED_QUOTES_TABLE = "stream/staged_quotes"
 
 
-def _partitions(df: DataFrame, cols: list[str]) -> list[tuple]:
-    """Distinct partition values of a micro-batch (a handful per batch)."""
-    return sorted(tuple(r) for r in df.select(*cols).distinct().collect() if r[0] is not None)
-
-
-def _in_partitions(cols: list[str], values: list[tuple]) -> F.Column:
-    """A predicate on partition columns that prunes to exactly ``values``."""
-    cond = F.lit(False)
-    for v in values:
-        one = F.lit(True)
-        for c, x in zip(cols, v):
-            one = one & (F.col(c) == F.lit(x))
-        cond = cond | one
-    return cond
-
-
-def _merge(wh: Warehouse, table: str, fresh: DataFrame, survivors) -> list[_dt.date]:
-    """Re-apply ``survivors`` to the stored and fresh rows of the touched partitions."""
-    cols = wh.partition_columns(table)
-    touched = _partitions(fresh, cols)
-    if not touched:
-        return []
-    stored = wh.read_or_empty(table).where(_in_partitions(cols, touched))
-    merged = survivors(stored.unionByName(fresh.select(*stored.columns)))
-    wh.replace_partitions(table, merged.checkpoint(eager=True))
-    return sorted({t[0] for t in touched})
-
-
 def with_hour(quotes: DataFrame) -> DataFrame:
     return quotes.withColumn("hour", F.hour("timestamp"))
 
@@ -88,18 +59,17 @@ def upsert_staged_quotes(wh: Warehouse, raw_batch: DataFrame) -> list[_dt.date]:
     Only the (day, hour) partitions holding the batch's instants are rewritten.
     """
     fresh = with_hour(staging.stage_quotes(raw_batch)).persist()
-    days = _merge(wh, STAGED_QUOTES_TABLE, fresh,
-                  lambda rows: with_hour(staging.quote_survivors(rows)))
+    touched = wh.merge_partitions(STAGED_QUOTES_TABLE, fresh, lambda rows: with_hour(staging.quote_survivors(rows)))
     fresh.unpersist()
-    return days
+    return sorted({day for day, _ in touched})
 
 
 def upsert_staged_news(wh: Warehouse, raw_batch: DataFrame, lookup: DataFrame) -> list[_dt.date]:
     """Tag one batch of raw news and merge it into the staged news; returns the days touched."""
     fresh = staging.stage_news(raw_batch, lookup).persist()
-    days = _merge(wh, "staged/news", fresh, staging.news_survivors)
+    touched = wh.merge_partitions("staged/news", fresh, staging.news_survivors)
     fresh.unpersist()
-    return days
+    return [day for day, in touched]
 
 
 def hourly_headlines(staged_news: DataFrame) -> DataFrame:
@@ -228,7 +198,7 @@ def stream_latest_quote(spark: SparkSession, landing_dir: str, wh: Warehouse, ch
     def apply(batch, _id):
         history_rows = staging.stage_quotes(batch)
         stored = wh.read_or_empty("latest_quote")
-        wh.replace("latest_quote", history.upsert_latest(stored, history_rows))
+        wh.overwrite("latest_quote", history.upsert_latest(stored, history_rows))
 
     return _run(raw_stream(spark, landing_dir, schemas.RAW_QUOTES, fmt, files_per_batch),
                 apply, checkpoint_dir, available_now)

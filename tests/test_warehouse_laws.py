@@ -153,7 +153,7 @@ def test_unreadable_target_is_an_error_not_a_missing_mark(spark):
     wh = staged_warehouse(spark)
     wp.build_facts(wh)
     # Made-up corruption: a file that is not Parquet inside the loaded fact.
-    folder = wh.path("fact_market")
+    folder = wh.folders("fact_market")[0]
     local = folder[len("file:"):] if folder.startswith("file:") else folder
     part = sorted(d for d in os.listdir(local) if d.startswith("date_sk="))[0]
     with open(os.path.join(local, part, "part-corrupt.parquet"), "w") as f:

@@ -3,9 +3,9 @@
 Scripts, styles and comments are removed from the whole page first (so a
 ``</p>`` or ``<article>`` inside a script means nothing), then the first
 ``<article>`` element is taken, every remaining tag becomes one space,
-entities are decoded and white space is collapsed.  Everything but entity
-decoding is a built-in expression; decoding the full HTML5 entity set, numeric
-references included, uses the standard library in an Arrow-batched UDF.
+entities are decoded and white space is collapsed.  Most of this is built-in
+expressions; decoding the full HTML5 entity set, numeric references included,
+and finding the end of an article that holds others are Arrow-batched UDFs.
 """
 
 from __future__ import annotations
@@ -21,10 +21,11 @@ from pyspark.sql import types as T
 from quotemart.functions.text import col_of
 
 SCRIPT_STYLE_COMMENT = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>|<!--.*?-->"
-FIRST_ARTICLE = r"(?is)<article\b[^>]*>(.*?)(?:</article\s*>|$)"
-HAS_ARTICLE = r"(?is)<article\b[^>]*>"
 # A quoted attribute may hold ">"; a tag with an unclosed quote ends at its first ">".
-TAG = r"""</?[A-Za-z!](?:[^>"']++|"[^"]*+"|'[^']*+')*+>|</?[A-Za-z!][^>]*>"""
+_REST_OF_TAG = r"""(?:(?:[^>"']++|"[^"]*+"|'[^']*+')*+>|[^>]*>)"""
+TAG = r"</?[A-Za-z!]" + _REST_OF_TAG
+ARTICLE_START = r"(?is)<article(?![-\w])" + _REST_OF_TAG
+FIRST_ARTICLE = ARTICLE_START + r"(.*?)(?:</article\s*>|$)"
 WHITE_SPACE = r"(?U)[\s\u00A0]+"
 
 
@@ -34,6 +35,28 @@ def decode_entities(text: pd.Series) -> pd.Series:
     return text.map(lambda t: _html.unescape(t) if isinstance(t, str) and "&" in t else t)
 
 
+_ARTICLE_EDGE = re.compile(r"<(/?)article(?![-\w])" + _REST_OF_TAG, re.I | re.S)
+
+
+@F.pandas_udf(T.StringType())
+def outer_article(html: pd.Series) -> pd.Series:
+    """What the first ``<article>`` of each page holds, articles within it included."""
+    return html.map(lambda t: _outer_article(t) if isinstance(t, str) else None)
+
+
+def _outer_article(html: str) -> str:
+    begin, depth = None, 0
+    for edge in _ARTICLE_EDGE.finditer(html):
+        if not edge[1]:
+            begin = edge.end() if begin is None else begin
+            depth += 1
+        elif begin is not None:
+            depth -= 1
+            if depth == 0:
+                return html[begin:edge.start()]
+    return "" if begin is None else html[begin:]
+
+
 _XML_NAMES = {"amp;", "lt;", "gt;", "quot;", "apos;"}
 _REFERENCE = re.compile(r"(<!\[CDATA\[.*?\]\]>)|&(#[0-9]+;|#[xX][0-9A-Fa-f]+;|[A-Za-z][A-Za-z0-9]*;)?", re.S)
 
@@ -46,16 +69,33 @@ def _xml_reference(found: re.Match) -> str:
     return _html.escape(decoded)
 
 
+_TITLE = re.compile(r"(<title\b[^>]*>)(.*?)(</title\s*>)", re.S)
+_TITLE_MARKUP = re.compile(r"(<!\[CDATA\[.*?\]\]>)|<[^>]*>", re.S)
+
+
+def _plain_title(found: re.Match) -> str:
+    return found[1] + _TITLE_MARKUP.sub(lambda part: part[1] or "", found[2]) + found[3]
+
+
 @F.pandas_udf(T.StringType())
-def repair_references(xml: pd.Series) -> pd.Series:
-    """Make bare ``&`` and names that only HTML knows (``&nbsp;``) readable for an XML parser; CDATA stays as it is."""
-    return xml.map(lambda t: _REFERENCE.sub(_xml_reference, t) if isinstance(t, str) and "&" in t else t)
+def repair_xml(xml: pd.Series) -> pd.Series:
+    """Documents that an XML parser reads, with titles that hold text alone.
+
+    Bare ``&`` and names that only HTML knows (``&nbsp;``) become references, a
+    byte order mark and elements inside titles go; CDATA stays as it is.
+    """
+    def repaired(text: str) -> str:
+        text = _TITLE.sub(_plain_title, text.removeprefix("\ufeff"))
+        return _REFERENCE.sub(_xml_reference, text) if "&" in text else text
+
+    return xml.map(lambda t: repaired(t) if isinstance(t, str) else t)
 
 
 def article_text(html_col) -> Column:
     """Text of the page's first ``<article>``; NULL without one or when empty."""
     page = F.regexp_replace(col_of(html_col), SCRIPT_STYLE_COMMENT, " ")
-    inner = F.regexp_extract(page, FIRST_ARTICLE, 1)
+    has_several = F.regexp_count(page, F.lit(ARTICLE_START)) > 1
+    inner = F.when(has_several, outer_article(F.when(has_several, page))).otherwise(F.regexp_extract(page, FIRST_ARTICLE, 1))
     no_tags = F.regexp_replace(inner, TAG, " ")
     text = F.trim(F.regexp_replace(decode_entities(no_tags), WHITE_SPACE, " "))
-    return F.when(page.rlike(HAS_ARTICLE) & (text != ""), text)
+    return F.when(page.rlike(ARTICLE_START) & (text != ""), text)

@@ -22,9 +22,14 @@ def parse_local_time(c) -> Column:
     return F.when(col_of(c).rlike(LOCAL_TIME + r"\s*$"), F.try_to_timestamp(col_of(c)))
 
 
+def _with_seconds(text: Column) -> Column:
+    """The time with seconds, which the cast to a timestamp needs before an offset."""
+    return F.regexp_replace(text, r"^(\s*\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+
+
 def parse_instant(c) -> Column:
     """ISO-8601 date and time with offset to an instant; anything else gives NULL."""
-    return F.when(col_of(c).rlike(LOCAL_TIME + OFFSET + r"\s*$"), F.try_to_timestamp(col_of(c)))
+    return F.when(col_of(c).rlike(LOCAL_TIME + OFFSET + r"\s*$"), F.try_to_timestamp(_with_seconds(col_of(c))))
 
 
 def utc_day(c) -> Column:
@@ -73,7 +78,7 @@ def parse_feed_time(c) -> Column:
                         F.when(rfc_zone.rlike(r"^[+-]"), rfc_zone).otherwise(F.lit("+0000")))
     rfc_at = F.coalesce(F.try_to_timestamp(rfc_norm, F.lit("d MMM yyyy H:mm:ss Z")),
                         F.try_to_timestamp(rfc_norm, F.lit("d MMM yyyy H:mm Z")))
-    iso_at = F.try_to_timestamp(F.concat(F.regexp_replace(iso_time, " ", "T"),
+    iso_at = F.try_to_timestamp(F.concat(_with_seconds(F.regexp_replace(iso_time, " ", "T")),
                                          F.when(iso_zone == "", F.lit("Z")).otherwise(iso_zone)))
     is_rfc = rfc_time != ""
     at = F.when(is_rfc, rfc_at).when(iso_time != "", iso_at)

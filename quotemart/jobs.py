@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.operators import (aliases, analytics, articles, dimensions, facts, feeds, history,
-                                 incremental, payloads, quality, similarity, sketches, staging, tagging)
+                                 incremental, monitoring, payloads, quality, similarity, sketches, staging, tagging)
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import collect, jdbc_load
 from quotemart.plans import incremental as inc_plan
@@ -604,3 +604,41 @@ def reload_recent_news_days_job(spark: SparkSession, tables_dir: str, cutoff: st
 def feed_latency_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per feed, the delay between publication and first fetch of its entries."""
     return feeds.feed_latency(_raw(spark, tables_dir).feed_documents())
+
+
+# What each crawl day brought.
+
+def market_fact_changes_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Coin-days that each crawl day added to the market fact or corrected."""
+    return monitoring.market_fact_changes(_raw(spark, tables_dir).coin_quotes())
+
+
+def stale_quote_feed_job(spark: SparkSession, tables_dir: str, max_hours: float = 24.0) -> DataFrame:
+    """Listed coins without a recent quote at the end of each crawl day."""
+    raw = _raw(spark, tables_dir)
+    return monitoring.stale_quote_feed(raw.coin_quotes(), raw.catalog_responses(), max_hours)
+
+
+def check_daily_load_job(spark: SparkSession, tables_dir: str, max_share: float = 0.05) -> DataFrame:
+    """Rejected, late and repeated raw rows of each crawl day, with a verdict per check."""
+    raw = _raw(spark, tables_dir)
+    return monitoring.check_daily_load(raw.coin_quotes(), raw.news_articles(), max_share)
+
+
+def news_price_lead_lag_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each coin's headlines come before or after its price moves."""
+    raw = _raw(spark, tables_dir)
+    return analytics.news_price_lead_lag(_staged_quotes(raw), _staged_news(raw))
+
+
+def outlet_coin_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How broad each outlet is: its share of headlines and of the quoted coins."""
+    raw = _raw(spark, tables_dir)
+    return analytics.outlet_coin_coverage(raw.news_articles(), symbol_lookup(raw.coin_symbols()), _staged_quotes(raw))
+
+
+def refresh_from_payloads_job(spark: SparkSession, tables_dir: str, raw_files_dir: str | None = None,
+                              warehouse_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
+    """Collect all fetched payloads as raw files and refresh a warehouse from them."""
+    wh = wh_plan.Warehouse(spark, warehouse_dir or work_folder(spark, "warehouse"))
+    return collect.refresh_from_payloads(_raw(spark, tables_dir), raw_files_dir or work_folder(spark, "raw"), wh, as_of)

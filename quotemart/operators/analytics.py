@@ -15,7 +15,10 @@ from quotemart.functions.numbers import is_number, nan_to_null
 from quotemart.functions.time import WEEKDAYS, hours_between, weekday_name
 from quotemart.operators import sequences
 from quotemart.operators.facts import DAILY_LAST_QUOTES_SQL, REFRESH_WAREHOUSE_SQL, daily_last_quotes
-from quotemart.operators.staging import STAGED_NEWS_SQL, STAGED_QUOTES_SQL
+from quotemart.operators.lookup import SYMBOL_LOOKUP_SQL
+from quotemart.operators.staging import STAGED_NEWS_SQL, STAGED_QUOTES_SQL, TYPED_NEWS_SQL, typed_news
+from quotemart.operators.tagging import find_names
+from quotemart.session import checkpoint_root
 
 
 def daily_ohlc(staged_quotes: DataFrame) -> DataFrame:
@@ -197,6 +200,53 @@ def market_overview_daily(staged_quotes: DataFrame, staged_news: DataFrame) -> D
             .select("date", "coins", "market_cap", "volume", "rising", "falling", "unchanged", "median_change", "headlines"))
 
 
+def news_price_lead_lag(staged_quotes: DataFrame, staged_news: DataFrame, max_lag: int = 3) -> DataFrame:
+    """Correlation of daily price changes with headline counts up to ``max_lag`` days earlier or later.
+
+    A positive lag compares a change with earlier headlines.  Days without
+    headlines count as 0 between the first and the last day of any news.  Every
+    coin with a headline and a change has a row for each lag; the correlation is
+    NULL below three days or if either series never changes.
+    """
+    checkpoint_root(staged_news.sparkSession)
+    counts = (staged_news.groupBy("coin_id", F.col("date").alias("news_date")).agg(F.count(F.lit(1)).alias("_news")).checkpoint())
+    first, last = counts.agg(F.min("news_date"), F.max("news_date")).first()
+    lags = F.explode(F.array(*(F.lit(x) for x in range(-max_lag, max_lag + 1))))
+    changes = (daily_price_change(staged_quotes).where(F.col("change").isNotNull())
+               .join(counts.select("coin_id").distinct(), "coin_id", "left_semi")
+               .select("coin_id", "date", "change", lags.alias("lag"))
+               .withColumn("news_date", F.expr("date_sub(date, lag)")))
+    news = F.when(F.col("news_date").between(F.lit(first), F.lit(last)), F.coalesce("_news", F.lit(0)).cast("double"))
+    pairs = (changes.join(counts, ["coin_id", "news_date"], "left").withColumn("news", news)
+             .withColumn("change", F.when(F.col("news").isNotNull(), F.col("change"))))
+    varies = (F.min("news") < F.max("news")) & (F.min("change") < F.max("change"))
+    return (pairs.groupBy("coin_id", "lag")
+            .agg(F.count("news").alias("days"), F.when(varies & (F.count("news") >= 3), F.round(F.corr("change", "news"), 6)).alias("correlation")))
+
+
+def outlet_coin_coverage(raw_news: DataFrame, lookup: DataFrame, staged_quotes: DataFrame) -> DataFrame:
+    """Per outlet, its share of all headlines and the share of quoted coins that these name.
+
+    A syndicated headline counts for every outlet that ran it.  Names are looked
+    for once in each distinct title; outlets and coins then meet as distinct
+    pairs, which combine before the shuffle.
+    """
+    checkpoint_root(raw_news.sparkSession)
+    headlines = (typed_news(raw_news).where(F.col("title").isNotNull() & F.col("published_at").isNotNull())
+                 .select("source", "title", "published_at").distinct().checkpoint())
+    quoted = staged_quotes.select("coin_id").distinct().checkpoint()
+    total, coins = headlines.count(), quoted.count()
+    named = (find_names(headlines.select("title").distinct().withColumn("text", F.lower("title")), "text", lookup)
+             .select("title", "coin_id").join(quoted, "coin_id", "left_semi"))
+    found = (headlines.select("source", "title").distinct().join(named, "title").select("source", "coin_id").distinct()
+             .groupBy(F.col("source").alias("_source")).agg(F.count(F.lit(1)).alias("_coins")))
+    published = headlines.groupBy("source").agg(F.count(F.lit(1)).alias("headlines"))
+    number = F.coalesce("_coins", F.lit(0)).cast("long")
+    return (published.join(found, published["source"].eqNullSafe(found["_source"]), "left")
+            .select("source", "headlines", (F.col("headlines") / F.lit(total)).alias("headline_share"), number.alias("coins"),
+                    (F.when(F.lit(coins) > 0, number / F.lit(coins))).alias("coin_share")))
+
+
 # Reference SQL (DuckDB) over the raw tables.
 
 DAILY_OHLC_SQL = f"""
@@ -354,3 +404,30 @@ SELECT date, coins, market_cap, volume, coalesce(rising, 0) AS rising, coalesce(
        coalesce(unchanged, 0) AS unchanged, median_change, coalesce(headlines, 0) AS headlines
 FROM market LEFT JOIN moves USING (date) LEFT JOIN news USING (date)
 """
+
+NEWS_PRICE_LEAD_LAG_SQL = f"""
+WITH news AS (SELECT coin_id, date, count(*) AS headlines FROM ({STAGED_NEWS_SQL}) n GROUP BY 1, 2),
+bounds AS (SELECT min(date) AS first, max(date) AS last FROM news),
+changes AS (SELECT coin_id, date, change FROM ({DAILY_PRICE_CHANGE_SQL}) c
+            WHERE change IS NOT NULL AND coin_id IN (SELECT coin_id FROM news)),
+pairs AS (
+  SELECT c.coin_id, lag, CASE WHEN c.date - lag BETWEEN b.first AND b.last THEN c.change END AS change,
+         CASE WHEN c.date - lag BETWEEN b.first AND b.last THEN CAST(coalesce(n.headlines, 0) AS DOUBLE) END AS headlines
+  FROM changes c CROSS JOIN (SELECT CAST(x AS INTEGER) AS lag FROM range(-3, 4) r(x)) CROSS JOIN bounds b
+  LEFT JOIN news n ON n.coin_id = c.coin_id AND n.date = c.date - lag)
+SELECT coin_id, lag, count(headlines) AS days,
+       CASE WHEN count(headlines) >= 3 AND min(headlines) < max(headlines) AND min(change) < max(change)
+            THEN round(corr(change, headlines), 6) END AS correlation
+FROM pairs GROUP BY 1, 2
+"""
+
+OUTLET_COIN_COVERAGE_SQL = f"""
+WITH h AS (SELECT DISTINCT source, title, text, published_at FROM ({TYPED_NEWS_SQL}) t WHERE title IS NOT NULL AND published_at IS NOT NULL),
+quoted AS (SELECT DISTINCT coin_id FROM ({STAGED_QUOTES_SQL}) q),
+found AS (SELECT h.source, count(DISTINCT l.coin_id) AS coins
+          FROM h JOIN ({SYMBOL_LOOKUP_SQL}) l ON l.coin_name <> '' AND contains(h.text, l.coin_name)
+          WHERE l.coin_id IN (SELECT coin_id FROM quoted) GROUP BY 1)
+SELECT o.source, o.headlines, o.headlines / (SELECT count(*) FROM h) AS headline_share, coalesce(f.coins, 0) AS coins,
+       coalesce(f.coins, 0) / nullif((SELECT count(*) FROM quoted), 0) AS coin_share
+FROM (SELECT source, count(*) AS headlines FROM h GROUP BY 1) o LEFT JOIN found f ON f.source IS NOT DISTINCT FROM o.source
+"""

@@ -12,36 +12,38 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.functions.numbers import to_double
 from quotemart.functions.time import parse_instant
 
-CATALOG_ELEMENT = "array<struct<id: string, symbol: string, name: string>>"
+CATALOG_ELEMENT = "struct<id: string, symbol: string, name: string>"
 
 MARKET_NUMBERS = ["current_price", "market_cap", "fully_diluted_valuation", "total_volume",
                   "high_24h", "low_24h", "circulating_supply", "total_supply", "max_supply", "ath"]
-MARKET_ELEMENT = ("array<struct<id: string, symbol: string, name: string, "
-                  + ", ".join(f"{n}: double" for n in MARKET_NUMBERS[:2])
-                  + ", market_cap_rank: bigint, "
-                  + ", ".join(f"{n}: double" for n in MARKET_NUMBERS[2:])
-                  + ", last_updated: string>>")
+# Numbers are read as text, because some providers put them in quotes.
+MARKET_ELEMENT = ("struct<id: string, symbol: string, name: string, "
+                  + ", ".join(f"{n}: string" for n in [*MARKET_NUMBERS, "market_cap_rank"]) + ", last_updated: string>")
 MARKET_COLUMNS = ["response_id", "fetched_at", "pos", "id", "symbol", "name", "current_price",
                   "market_cap", "market_cap_rank", "fully_diluted_valuation", "total_volume",
                   "high_24h", "low_24h", "circulating_supply", "total_supply", "max_supply",
                   "ath", "last_updated"]
 
 
-def _is_array(body: str) -> F.Column:
+def is_json_array(body: str) -> F.Column:
     """Whether the whole text is one JSON array; as the only element of another array, text after it is an error."""
     return (F.json_array_length(body).isNotNull()
             & (F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1))
 
 
 def _array_elements(responses: DataFrame, element_schema: str, keep: list[str]) -> DataFrame:
-    """One row per element of JSON-array bodies, with ``pos`` from 1."""
-    parsed = (responses.where(_is_array("body"))
-              .select(*keep, F.from_json("body", element_schema,
-                                         {"mode": "PERMISSIVE"}).alias("_items")))
-    return (parsed.select(*keep, F.posexplode("_items").alias("_i", "_e"))
-            .select(*keep, (F.col("_i") + 1).cast("int").alias("pos"), "_e.*"))
+    """One row per element of JSON-array bodies, with ``pos`` from 1.
+
+    The array is split before its elements are read, so that one that is no
+    object gives a row of NULLs and leaves the others alone.
+    """
+    return (responses.where(is_json_array("body"))
+            .select(*keep, F.posexplode(F.from_json("body", "array<string>")).alias("_i", "_text"))
+            .select(*keep, (F.col("_i") + 1).cast("int").alias("pos"), F.from_json("_text", element_schema).alias("_e"))
+            .select(*keep, "pos", "_e.*"))
 
 
 def parse_asset_catalog(catalog_responses: DataFrame) -> DataFrame:
@@ -52,7 +54,9 @@ def parse_asset_catalog(catalog_responses: DataFrame) -> DataFrame:
 def parse_market_payload(market_responses: DataFrame) -> DataFrame:
     """Market responses to typed rows, one per asset element."""
     rows = _array_elements(market_responses, MARKET_ELEMENT, ["response_id", "fetched_at"])
-    return rows.withColumn("last_updated", parse_instant("last_updated")).select(*MARKET_COLUMNS)
+    typed = {n: to_double(n) for n in MARKET_NUMBERS}
+    rank = F.col("market_cap_rank").try_cast("bigint")
+    return rows.withColumns(typed | {"market_cap_rank": rank, "last_updated": parse_instant("last_updated")}).select(*MARKET_COLUMNS)
 
 
 SNAPSHOT_COLUMNS = ["response_id", "pos", "symbol", "name", "price", "fully_diluted_valuation",
@@ -104,7 +108,7 @@ def batch_asset_ids(catalog_responses: DataFrame, watch_list: DataFrame, size: i
 def _counted_catalogues(catalog_responses: DataFrame) -> DataFrame:
     """Responses whose body is a JSON array, with their previous and next such response."""
     order = Window.orderBy("fetched_at", "response_id")
-    counted = catalog_responses.where(_is_array("body"))
+    counted = catalog_responses.where(is_json_array("body"))
     return counted.select("response_id", "fetched_at",
                           F.lag("response_id").over(order).alias("prev_response_id"))
 
@@ -139,7 +143,7 @@ def catalog_changes(catalog_responses: DataFrame) -> DataFrame:
 def watch_list_coverage(watch_list: DataFrame, catalog_responses: DataFrame) -> DataFrame:
     """Each watched asset checked against the latest asset list."""
     elements = parse_asset_catalog(catalog_responses)
-    latest = (catalog_responses.where(_is_array("body"))
+    latest = (catalog_responses.where(is_json_array("body"))
               .agg(F.max(F.struct("fetched_at", "response_id")).alias("_l")).select("_l.response_id"))
     listed = (elements.join(latest, "response_id").select("id").distinct()
               .withColumn("listed", F.lit(True)))

@@ -9,7 +9,7 @@ instant, late files, and headlines that never reach the news fact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import is_number, to_double
@@ -26,14 +26,18 @@ RAW_QUOTE_COLUMNS = ["symbol", "name", "price", "fully_diluted_valuation", "tota
 RAW_NEWS_COLUMNS = ["domain", "title", "url", "content", "published", "source", "date"]
 
 
+def quote_rejection() -> Column:
+    """The first staging rule that a raw quote row fails, or NULL."""
+    price = to_double("price")
+    return (F.when(norm_key("symbol").isNull(), "no_coin_id")
+            .when(clean_text("name").isNull(), "no_name")
+            .when(parse_local_time("time_key").isNull(), "bad_time_key")
+            .when(price.isNull() | (price < 0), "bad_price"))
+
+
 def rejected_quotes(raw_quotes: DataFrame) -> DataFrame:
     """Raw quote rows the staging filters drop, with the first failed rule."""
-    price = to_double("price")
-    reason = (F.when(norm_key("symbol").isNull(), "no_coin_id")
-              .when(clean_text("name").isNull(), "no_name")
-              .when(parse_local_time("time_key").isNull(), "bad_time_key")
-              .when(price.isNull() | (price < 0), "bad_price"))
-    return (raw_quotes.select(*RAW_QUOTE_COLUMNS, reason.alias("reason"))
+    return (raw_quotes.select(*RAW_QUOTE_COLUMNS, quote_rejection().alias("reason"))
             .where(F.col("reason").isNotNull()))
 
 

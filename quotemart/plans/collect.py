@@ -14,7 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quotemart.operators import feeds, payloads
+from quotemart.plans.warehouse import Warehouse, refresh_warehouse
+from quotemart.session import use_utc
 from quotemart.sources.files import append_jsonl_by_day, replace_jsonl_days
+from quotemart.sources.tables import RawFiles, RawTables
+from quotemart.sources.versions import subfolders
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("response_id", T.LongType()), T.StructField("pos", T.IntegerType()),
@@ -62,3 +66,33 @@ def collect_daily_news(feed_documents: DataFrame, article_pages: DataFrame, raw_
 def read_daily_news(spark: SparkSession, raw_news_dir: str) -> DataFrame:
     """All raw news written so far, every crawl day."""
     return spark.read.schema(DAILY_NEWS_SCHEMA).json(raw_news_dir).select(*DAILY_NEWS_SCHEMA.names)
+
+
+class CollectedFiles(RawFiles):
+    """Raw quotes and news as collected under one folder, with the ticker lookup of the raw tables."""
+
+    def __init__(self, raw: RawTables, folder: str):
+        super().__init__(raw.spark, folder)
+        self.coin_symbols = raw.coin_symbols
+
+
+def collect_new_snapshots(market_responses: DataFrame, raw_quotes_dir: str) -> None:
+    """Append the quotes of the responses that no snapshot in the folder holds yet."""
+    spark = market_responses.sparkSession
+    if subfolders(spark, raw_quotes_dir, 1):
+        known = read_snapshots(spark, raw_quotes_dir).select("response_id").distinct()
+        market_responses = market_responses.join(known, "response_id", "left_anti")
+    collect_market_snapshot(market_responses, raw_quotes_dir)
+
+
+def refresh_from_payloads(raw: RawTables, raw_files_dir: str, wh: Warehouse, as_of=None) -> DataFrame:
+    """Fetched responses, feeds and pages to raw files, and these to a warehouse version; returns the coin-day answer.
+
+    Each response is collected once, however often this runs, and each crawl
+    day's news is replaced, so a rerun gives the same tables.
+    """
+    use_utc(raw.spark)
+    files = CollectedFiles(raw, raw_files_dir)
+    collect_new_snapshots(raw.market_responses(), f"{files.folder}/coins")
+    collect_daily_news(raw.feed_documents(), raw.article_pages(), f"{files.folder}/news")
+    return refresh_warehouse(files, wh, as_of)

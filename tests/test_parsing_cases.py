@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.html import article_text
 from quotemart.functions.numbers import to_double
-from quotemart.functions.time import parse_instant, parse_local_time
+from quotemart.functions.time import parse_feed_time, parse_instant, parse_local_time
 from quotemart.operators.aliases import connected_ids
 from quotemart.operators.feeds import parse_feed_entries
-from quotemart.operators.payloads import catalog_changes, parse_asset_catalog, watch_list_coverage
+from quotemart.operators.payloads import catalog_changes, parse_asset_catalog, parse_market_payload, watch_list_coverage
 
 AT = dt.datetime(2026, 3, 1)
 
@@ -64,3 +64,40 @@ def test_a_long_chain_of_aliases_is_one_group(spark):
     links = spark.createDataFrame([(f"id{i:04}", f"hub{i + k}") for i in range(250) for k in (0, 1)] + [("other", "alone")], "id string, hub string")
     groups = {r.id: r.group_id for r in connected_ids(links, links.select("id")).collect()}
     assert groups.pop("other") == "other" and len(groups) == 250 and set(groups.values()) == {"id0000"}
+
+
+def test_times_without_seconds(spark):
+    texts = {"2026-03-01T10:30Z": dt.datetime(2026, 3, 1, 10, 30), "2026-03-01 10:30+02:00": dt.datetime(2026, 3, 1, 8, 30),
+             "2026-03-01T10:30:05Z": dt.datetime(2026, 3, 1, 10, 30, 5), "2026-03-01T10Z": None, "2026-03-01T10:3Z": None}
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", parse_instant("t"), parse_feed_time("t")["published_at"]).collect()
+    assert {r[0]: r[1] for r in rows} == texts == {r[0]: r[2] for r in rows}
+
+
+def test_elements_that_are_no_objects_leave_the_others_alone(spark):
+    got = sorted(parse_asset_catalog(responses(spark, [f'["x", {asset("f")}, null, [1], 5]'])).collect(), key=lambda r: r.pos)
+    assert [(r.pos, r.id) for r in got] == [(1, None), (2, "f"), (3, None), (4, None), (5, None)]
+
+
+def test_numbers_in_quotes(spark):
+    body = '[{"id":"a","current_price":"12.5","market_cap_rank":"7","ath":"","total_volume":"1e3","low_24h":2}]'
+    r = parse_market_payload(responses(spark, [body])).first()
+    assert (r.current_price, r.market_cap_rank, r.ath, r.total_volume, r.low_24h) == (12.5, 7, None, 1000.0, 2.0)
+
+
+def test_feeds_behind_marks_comments_and_instructions(spark):
+    feed = '<rss version="2.0"><channel><item><title>{}</title></item></channel></rss>'
+    titles = {"plain": "plain", "One <b>two</b> three": "One two three", "a &lt;b&gt; c": "a <b> c", "<![CDATA[x <i>y</i>]]>": "x <i>y</i>"}
+    heads = ["", "\ufeff", '\ufeff<?xml version="1.0"?>\n<!DOCTYPE rss [<!ENTITY a "b>">]>\n<!-- after -->', '<?xml version="1.0"?><?xml-stylesheet href="a.css"?>']
+    bodies = [head + feed.format(title) for head in heads for title in titles]
+    bodies += ["<!-- <rss> --><html><body>blocked</body></html>", "rss", "<rss-like/>"]
+    docs = spark.createDataFrame([(i, "f", AT, b) for i, b in enumerate(bodies)], "fetch_id long, feed_url string, fetched_at timestamp, body string")
+    got = {r.fetch_id: r.title for r in parse_feed_entries(docs).collect()}
+    assert got == dict(enumerate(list(titles.values()) * len(heads)))
+
+
+def test_articles_within_articles(spark):
+    pages = {"<article>a<article>b</article>c</article>d": "a b c", '<article title="a > b">text</article>x': "text",
+             "<article>a<ARTICLE class='x>y'>b</ARTICLE>c": "a b c", "<article>a</article><article>b</article>": "a",
+             "<article-list>no</article-list>": None, "</article><article>a</article>": "a"}
+    got = spark.createDataFrame([(p,) for p in pages], "p string").select("p", article_text("p")).collect()
+    assert {r[0]: r[1] for r in got} == pages

@@ -220,8 +220,9 @@ def news_price_lead_lag(staged_quotes: DataFrame, staged_news: DataFrame, max_la
     pairs = (changes.join(counts, ["coin_id", "news_date"], "left").withColumn("news", news)
              .withColumn("change", F.when(F.col("news").isNotNull(), F.col("change"))))
     varies = (F.min("news") < F.max("news")) & (F.min("change") < F.max("change"))
+    correlation = F.try_divide(F.covar_pop("change", "news"), F.stddev_pop("change") * F.stddev_pop("news"))
     return (pairs.groupBy("coin_id", "lag")
-            .agg(F.count("news").alias("days"), F.when(varies & (F.count("news") >= 3), F.round(F.corr("change", "news"), 6)).alias("correlation")))
+            .agg(F.count("news").alias("days"), F.when(varies & (F.count("news") >= 3), F.round(correlation, 6)).alias("correlation")))
 
 
 def outlet_coin_coverage(raw_news: DataFrame, lookup: DataFrame, staged_quotes: DataFrame) -> DataFrame:

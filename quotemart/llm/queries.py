@@ -36,11 +36,19 @@ def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return similar_documents(read_table(spark, tables_dir, "documents"), width=3, percent=90)
 
 
+#: Labelled documents that stand for the target domain, picked by the hash of their id.
+TARGET_DOCUMENTS = 10_000
+
+
 def document_domain_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How much closer each document is to the documents labelled good than to all documents."""
+    """How much closer each document is to the documents labelled good than to all documents.
+
+    At most ``TARGET_DOCUMENTS`` good ones make the target model; the background
+    model counts all documents.
+    """
     documents, labels = (read_table(spark, tables_dir, x) for x in ("documents", "labels"))
-    good = documents.join(labels.where("quality = 1").select("doc_id"), "doc_id", "left_semi")
-    return domain_scores(documents, good)
+    good = labels.where("quality = 1").select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TARGET_DOCUMENTS)
+    return domain_scores(documents, documents.join(F.broadcast(good), "doc_id", "left_semi"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

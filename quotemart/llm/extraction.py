@@ -41,13 +41,20 @@ ad ads advert adverts advertisement advertising adsense sponsor sponsored promo
 modal overlay newsletter subscribe subscription signup sidebar menu nav navigation navbar breadcrumb breadcrumbs pagination pager share
 sharing social related recommended comment comments disqus replies reply respond login search widget
 """.split())
+#: Words that say nothing about what an element holds.
+_PLAIN_NAMES = frozenset("area block box bottom container content form group inner item items left links list post posts right row section slot "
+                         "text title top unit wrap wrapper".split())
 _PAGE_NAMES = frozenset("header footer masthead topbar".split())
 _CLOSED_BY_SAME = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"},
                    "tr": {"tr", "td", "th"}, "option": {"option"}}
 _SCOPES = frozenset("html body div section article main table ul ol dl nav aside form header footer blockquote td th li".split())
 _NAME_PARTS = re.compile(r"[a-z]+")
 
-#: Share of a block's characters in links above which it is a list of links.
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose id is an anchor in the text.
+_ANCHORED = frozenset("h1 h2 h3 h4 h5 h6 p section li dt dd blockquote figure table pre".split())
+
+#: Share of a block's characters in links above which it belongs to a list of links.
 LINK_DENSITY = 0.5
 #: Characters below which a block is too short to judge by itself, and the share of stop words of running text.
 SHORT, STOP_DENSITY = 70, 0.1
@@ -60,6 +67,23 @@ class Block:
     text: str
     linked: int
     place: str  # "article", "aside", "named" (aside by name alone), "nested" (an article in there) or "" for none of them
+    listed: bool = False
+
+
+def _names(tag: str, values: dict[str, str], inside: bool) -> set[str]:
+    """Words of an element's class and id that may tell what it holds.
+
+    Inside an article only whole names count that are made of such words alone:
+    ``related-posts`` does, ``search-and-rescue`` does not, and no heading is
+    judged by its name.
+    """
+    classes, own_id = values.get("class", "").lower(), values.get("id", "").lower()
+    if not inside:
+        return set(_NAME_PARTS.findall(f"{classes} {own_id}"))
+    if tag in _HEADINGS:
+        return set()
+    names = [set(_NAME_PARTS.findall(x)) for x in [*classes.split(), *([] if tag in _ANCHORED else [own_id])]]
+    return set().union(*(x for x in names if x <= _ASIDE_NAMES | _PLAIN_NAMES))
 
 
 class _Blocks(HTMLParser):
@@ -74,7 +98,7 @@ class _Blocks(HTMLParser):
     def finish(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append(Block(text, self.linked, self.place))
+            self.blocks.append(Block(text, self.linked, self.place, any(tag == "li" for tag, _ in self.open)))
         self.parts, self.linked = [], 0
 
     def _pop(self, at: int) -> None:
@@ -97,8 +121,8 @@ class _Blocks(HTMLParser):
         if tag in _UNSEEN:
             return "unseen"
         values = {k: v or "" for k, v in attributes if k in ("class", "id", "role", "hidden", "aria-hidden")}
-        names = set(_NAME_PARTS.findall(f"{values.get('class', '')} {values.get('id', '')}".lower()))
         inside, article = self.place in ("article", "nested"), tag in ("article", "main")
+        names = _names(tag, values, inside)
         if (tag in _ASIDE or tag == "footer" or tag == "header" and not inside
                 or values.get("role", "").lower() in _ASIDE_ROLES or "hidden" in values):
             return "aside"
@@ -168,10 +192,10 @@ def _decided(block: Block, has_article: bool, known_language: bool) -> bool | No
     if block.place == "aside":
         return False
     if block.linked > LINK_DENSITY * len(block.text):
-        return False if block.linked > SHORT or not has_article else None
-    if len(block.text) < SHORT:
-        return None
-    return has_article or _is_running_text(block.text, known_language)
+        return has_article and not block.listed
+    if has_article:
+        return True
+    return _is_running_text(block.text, known_language) if len(block.text) >= SHORT else None
 
 
 def _settle_places(blocks: list[Block]) -> None:

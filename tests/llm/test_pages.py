@@ -1,6 +1,7 @@
 """Archives and main texts of small made-up pages."""
 
 import hashlib
+import random
 
 from quotemart.llm.extraction import extract_pages, main_text
 from quotemart.llm.warc import archive_pages, url_key
@@ -43,6 +44,37 @@ def test_pages_in_other_languages_and_of_short_lines_keep_their_text():
     assert main_text("<div>Home</div>") == ""
 
 
+def test_articles_keep_headings_sections_and_links():
+    """Made-up articles whose names and links look like those of menus."""
+    long_link = "<p><a href=/x>The whole report of the committee on the river and the town can be read on its own page today</a></p>"
+    cases = {
+        "<article><h2 id='related-work'>Related work</h2><p>Text.</p></article>": "Related work\nText.",
+        "<article><section id='search-and-rescue'><h3>Search</h3><p>They searched.</p></section></article>": "Search\nThey searched.",
+        f"<article><p>Short line.</p>{long_link}</article>": "Short line.\nThe whole report of the committee on the river and the town can be read on its own page today",
+        "<article><section id=search><p>How search works.</p></section><p class=share-price>Up.</p></article>": "How search works.\nUp.",
+        "<article><p>Text.</p><div class='related-posts'><p>Read this.</p></div><div class='ad-slot box'>Buy</div><ul><li><a href=/>Next page</a></li></ul></article>": "Text.",
+    }
+    assert {page: main_text(page) for page in cases} == cases
+
+
+def test_articles_equal_what_was_put_into_them():
+    """Made-up pages from known parts: the text must be the article's lines and nothing else."""
+    rng = random.Random(9)
+    names = ["lead", "search-and-rescue", "social-history", "comment-on-law", "notice-of-1901", "widget-makers"]
+    asides = ["<aside>Aside</aside>", "<div class=advert>Buy this now</div>", "<nav><a href=/>Home</a></nav>", "<script>a='<p>x'</script>",
+              "<section class=comments><p>A reader wrote this.</p></section>", "<form><input> Send</form>", "<!-- hidden -->", "<style>p{}</style>"]
+    for _ in range(300):
+        lines, body = [], []
+        for _ in range(rng.randint(1, 8)):
+            line = " ".join(rng.choice(["the", "river", "AT&T", "a<b", "é", "of", "town"]) for _ in range(rng.randint(1, 40)))
+            lines.append(line)
+            tag, name = rng.choice(["p", "h2", "div", "li", "blockquote"]), rng.choice(names)
+            body.append(f"<{tag} {rng.choice(['id', 'class'])}='{name}'>" + line.replace("&", "&amp;").replace("<", "&lt;").replace(" ", rng.choice([" ", "\n  "])) + f"</{tag}>")
+            body += rng.sample(asides, rng.randint(0, 2))
+        page = f"<body><header>Site</header>{rng.choice(asides)}<article>{''.join(body)}</article>{rng.choice(asides)}<footer>Foot</footer></body>"
+        assert main_text(page) == "\n".join(lines), page
+
+
 def pages(spark, rows):
     return spark.createDataFrame([(*row, "x", 1) for row in rows], "page_id long, url string, html string, digest string, start int").repartition(3)
 

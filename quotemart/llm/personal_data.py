@@ -53,18 +53,36 @@ FEATURES = {
     "capitals": "int(round(4 * length(regexp_replace(c.value, '[^A-Z]', '')) / length(c.value)))",
     "sign": "case when c.value like '%=%' then 1 when c.value like '%@%' then 2 when c.value like '%.%' then 3 else 0 end",
 }
+#: Matches that are handled at once in a text.
+BLOCK = 64
 #: Posterior from which a candidate becomes a span.
 ACCEPT = 0.9
 
 
+def _blocks(items: str) -> str:
+    """SQL for an array cut into arrays of ``BLOCK`` items, so that steps which copy or compare arrays stay short."""
+    return f"transform(sequence(0, (size({items}) - 1) div {BLOCK}), b -> slice({items}, b * {BLOCK} + 1, {BLOCK}))"
+
+
 def _found(pattern: str) -> str:
     """SQL for all matches with their code point offsets and the word before each."""
     quoted = "r'" + pattern + "'"
-    return f"""aggregate(arrays_zip(split(text, {quoted}, -1), regexp_extract_all(text, {quoted}, 0)),
-      named_struct('at', 0, 'spans', cast(array() as {_SPANS})),
+    parts = f"arrays_zip(split(text, {quoted}, -1), regexp_extract_all(text, {quoted}, 0))"
+    spans = f"""aggregate(block, named_struct('at', start, 'spans', cast(array() as {_SPANS})),
       (state, x) -> named_struct('at', state.at + length(x.`0`) + coalesce(length(x.`1`), 0),
         'spans', if(x.`1` is null, state.spans, concat(state.spans, array(named_struct('start', state.at + length(x.`0`),
           'stop', state.at + length(x.`0`) + length(x.`1`), 'value', x.`1`, 'before', regexp_extract(right(x.`0`, 40), r'([^\\s]+)\\s*$', 1))))))).spans"""
+    starts = """aggregate(blocks, array(0), (starts, block) -> concat(starts, array(element_at(starts, -1)
+      + aggregate(block, 0, (n, x) -> n + length(x.`0`) + coalesce(length(x.`1`), 0)))))"""
+    return f"""flatten(transform(array({parts}), parts -> transform(array({_blocks('parts')}), blocks ->
+      zip_with(blocks, slice({starts}, 1, size(blocks)), (block, start) -> {spans}))[0])[0])"""
+
+
+def _apart(candidates: str, spans: str) -> str:
+    """SQL for the candidates that overlap no span; each block is compared with the spans in its reach."""
+    near = f"filter({spans}, m -> m.start < element_at(block, -1).stop and block[0].start < m.stop)"
+    return f"""flatten(transform(array({candidates}), found -> if(size(found) = 0, array(found), transform({_blocks('found')}, block ->
+      transform(array({near}), near -> filter(block, c -> not exists(near, m -> m.start < c.stop and c.start < m.stop)))[0])))[0])"""
 
 
 def _checked(kind: str) -> str:
@@ -134,7 +152,7 @@ def personal_data(documents: DataFrame, id_column: str = "doc_id", text_column:
         texts = texts.withColumn(kind, F.expr(f"filter(if({HINTS[kind]}, {_found(pattern)}, cast(array() as {_SPANS})), m -> {_checked(kind)})"))
     base = "concat(" + ", ".join(PATTERNS) + ")"
     found = texts.withColumn("candidates", F.expr(
-        f"filter(if(text rlike '[0-9@=]', {_found(CANDIDATE)}, cast(array() as {_SPANS})), c -> not exists({base}, m -> m.start < c.stop and c.start < m.stop))"))
+        _apart(f"if(text rlike '[0-9@=]', {_found(CANDIDATE)}, cast(array() as {_SPANS}))", base)))
     found = written(found.drop("text"), "personal-data")
 
     odds = _classifier(found.select(F.explode("candidates").alias("c")))

@@ -111,7 +111,8 @@ def exact_duplicates(documents: DataFrame, id_column: str = "doc_id", text_colum
     rows = written(blocks.drop("codes").join(answers, ["part", "owner"])
                    .mapInArrow(_unpack, "id long, digest binary, suspect boolean"), "fingerprints")
 
-    suspects = rows.where("suspect").select("id")
+    # Texts meet the suspects by a sorted join at every size: what is shuffled grows evenly with the input.
+    suspects = rows.where("suspect").select("id").distinct().hint("merge")
     groups = (texts.join(suspects, "id", "left_semi").groupBy(_lowered("text").alias("text"))
               .agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
               .where("group_size > 1")

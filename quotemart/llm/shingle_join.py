@@ -257,7 +257,8 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
                                    .where("sharers > 1"), "signature"), "shared-signatures")
 
     suspects = written(members.groupBy("set_id").agg(F.sum("sharers").alias("weight")).join(sets, "set_id"), "similar-suspects")
-    whole = written(texts.join(suspects.select("id"), "id", "left_semi").select("text")
+    # A sorted join at every size, so that what is shuffled grows evenly with the input.
+    whole = written(texts.join(suspects.select("id").hint("merge"), "id", "left_semi").select("text")
                     .mapInArrow(_whole_sets(width), "set_id long, shingles binary"), "shingle-sets")
 
     weighted = members.select("signature", "set_id").join(suspects.select("set_id", "weight"), "set_id")

@@ -28,6 +28,16 @@ def written(frame: DataFrame, name: str) -> DataFrame:
     tasks.  The files stay until the checkpoint folder is cleaned, because the
     returned frame is read lazily.
     """
+    free_finished_shuffles(frame.sparkSession)
     folder = work_folder(frame.sparkSession, name)
     frame.write.parquet(folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def free_finished_shuffles(spark: SparkSession) -> None:
+    """Let Spark delete the shuffle files of steps that nothing refers to any more.
+
+    Its cleaner learns of them when the driver collects garbage, which a driver
+    with little to do puts off while the executors' disks fill up.
+    """
+    spark.sparkContext._jvm.System.gc()

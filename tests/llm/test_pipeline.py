@@ -1,5 +1,7 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from quotemart.llm.tables import written
 
@@ -25,8 +27,16 @@ def test_piece_ids_come_in_the_order_of_the_mixture(spark):
     # Later documents are longer, so files come back in another order than they were written in.
     docs = spark.createDataFrame([(i, f"text {i} " * (1 + i % 7 * 40), "en", "abc"[i % 3]) for i in range(600)], SCHEMA)
     mixed = corpus_pipeline.mix_sources(spark, docs, "")
-    wanted = [r.doc_id for r in mixed.collect()]
+    wanted = [r.doc_id for r in mixed.orderBy("slot", "place", "doc_id").collect()]
     stored = written(mixed.repartition(5, "doc_id"), "mixed")
     encoded = corpus_pipeline.encode_texts(spark, stored, "")
     assert [r.doc_id for r in encoded.collect()] == wanted
     assert [r.doc_id for r in written(encoded, "encoded").orderBy("slot", "place", "doc_id").collect()] == wanted
+
+
+def test_rejected_rows_go_even_if_their_id_repeats(spark):
+    good = "It was the first of the days that the people of the town had to go to the river and back. " * 2
+    good += " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, good, "en", "a"), (1, "too short", "en", "a"), (2, None, None, None)], SCHEMA).withColumn("document", F.lit(1))
+    left = corpus_pipeline.drop_rejected(spark, docs, "")
+    assert left.columns == docs.columns and [(r.doc_id, r.text) for r in left.collect()] == [(1, good)]

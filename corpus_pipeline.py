@@ -22,31 +22,43 @@ from quotemart.llm.tables import read_table, written
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
-    return docs.join(quality_verdicts(docs).where("kept").select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    """Documents that pass the quality rules; each row is judged by itself, also where ids repeat."""
+    return quality_verdicts(docs, with_document=True).where("kept").select("document.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group of equal texts, also where rows repeat an id."""
-    kept = exact_duplicates(docs).where("kept").select("doc_id", "text_sha256").distinct()
-    return _one_of_each(docs).join(kept, ["doc_id", "text_sha256"], "left_semi").select(docs.columns)
+    kept = exact_duplicates(docs).where("kept").select("doc_id", F.col("text_sha256").alias(DIGEST)).distinct()
+    return _one_of_each(docs, kept, ["doc_id", DIGEST])
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group linked by five-word shingles, of which linked texts share 80 %."""
     first = similar_documents(docs, width=5, percent=80).where("doc_id = component_id").select("doc_id").distinct()
-    return _one_of_each(docs.join(first, "doc_id", "left_semi")).select(docs.columns)
+    return _one_of_each(docs, first, ["doc_id"])
 
 
-def _one_of_each(docs: DataFrame) -> DataFrame:
-    """One row for each id and lower-cased text, with the text's digest as ``text_sha256``."""
-    return docs.withColumn("text_sha256", text_digest("text")).dropDuplicates(["doc_id", "text_sha256"])
+#: Column for a text's digest; no column of the documents has this name.
+DIGEST = "_digest_of_lower_cased_text"
+
+
+def _one_of_each(docs: DataFrame, kept: DataFrame, keys: list[str]) -> DataFrame:
+    """The documents whose ``keys`` are kept, one row for each id and lower-cased text.
+
+    A sorted join moves each text once, and its partitions serve the search for
+    repeated rows as well.
+    """
+    return (docs.withColumn(DIGEST, text_digest("text")).join(kept.hint("merge"), keys, "left_semi")
+            .dropDuplicates(["doc_id", DIGEST]).select(docs.columns))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents in the order of the mixture, which the added columns ``slot`` and ``place`` keep."""
+    """All documents with their place in the mixture as the columns ``slot`` and ``place``.
+
+    The next stage puts the texts in this order, so they are not sorted here.
+    """
     order = mixed_order(docs).groupBy("doc_id").agg(F.min(F.struct("slot", "place")).alias("first")).select("doc_id", "first.*")
-    return in_order(docs.drop("slot", "place").join(order, "doc_id"))
+    return docs.drop("slot", "place").join(order.hint("merge"), "doc_id")
 
 
 def in_order(docs: DataFrame) -> DataFrame:
@@ -55,10 +67,7 @@ def in_order(docs: DataFrame) -> DataFrame:
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Piece ids of every document, in the order of the mixture.
-
-    Files are read back by size, not by name, so the documents are sorted again.
-    """
+    """Piece ids of every document, in the order of the mixture."""
     return encode_documents(in_order(docs), model_file(), other_columns=ORDER[:2])
 
 

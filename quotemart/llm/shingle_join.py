@@ -39,8 +39,10 @@ BAND_RATIO = 1.25
 MIN_PART, SAMPLED_PART = 5.5, 8
 #: Chance to miss a pair exactly at the threshold where larger parts are enumerated.
 MISS = 1e-5
-#: Signatures a task gathers before it sends them.
+#: Signatures a task gathers before it sends them, and about as many as one owner receives.
 BLOCK_SIGNATURES = 2_000_000
+#: Typical signatures of one text, for choosing the number of owners.
+SIGNATURES_PER_TEXT = 150
 
 
 @lru_cache(maxsize=4096)
@@ -180,15 +182,15 @@ def _whole_sets(width: int):
 
 
 def _verified(percent: int):
+    """Similar pairs, judged by how both sets differ from one hub: what only one of them does is their own difference."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = []
-            for a, b in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                x, y = np.frombuffer(a, dtype="<u8"), np.frombuffer(b, dtype="<u8")
-                both = np.sort(np.concatenate([x, y]))
-                common = int(np.count_nonzero(both[1:] == both[:-1]))
-                keep.append(100 * common >= percent * (len(x) + len(y) - common))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for sizes, x, y in zip(*(batch.column(c).to_pylist() for c in ("sizes", "differences_a", "differences_b"))):
+                both = np.sort(np.concatenate([np.frombuffer(x, dtype="<u8"), np.frombuffer(y, dtype="<u8")]))
+                apart = len(both) - 2 * int(np.count_nonzero(both[1:] == both[:-1]))
+                keep.append(100 * (sizes - apart) >= percent * (sizes + apart))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
     return run
 
 
@@ -205,9 +207,9 @@ def _compared_with_hub(percent: int):
     in ``x + y - 2c`` shingles.  If the hub is not similar to one of them, a link
     needs ``c`` of at least ``percent * x / (100 + percent)``, and at least a
     200th of the ``excess`` below, for either set.  Ordered alike, the first
-    common difference then has ``c - 1`` more behind it, so ``differences`` ends
-    where that is no longer possible (``reach``, if the other set is the one
-    that is not similar to the hub).
+    common difference then has ``c - 1`` more behind it, so the search for it in
+    ``first_differences`` ends where that is no longer possible (``reach``, if
+    the other set is the one that is not similar to the hub).
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,12 +221,13 @@ def _compared_with_hub(percent: int):
                 excess = gap * (100 + percent) - (100 - percent) * (len(own) + len(hub))
                 least = max(1, -(-excess // 200))
                 reach = gap + 1 - max(least, -(-percent * gap // (100 + percent)))
-                rows.append((excess <= 0, len(own), gap, reach, differences.view(np.int64)[:reach if excess <= 0 else gap + 1 - least]))
-            alike, size, gap, reach, differences = zip(*rows) if rows else ([],) * 5
+                rows.append((excess <= 0, len(own), gap, reach, differences.view(np.int64)[:reach if excess <= 0 else gap + 1 - least],
+                             differences.tobytes()))
+            alike, size, gap, reach, first, differences = zip(*rows) if rows else ([],) * 6
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(alike, pa.bool_()), pa.array(size, pa.int64()), pa.array(gap, pa.int64()),
-                 pa.array(reach, pa.int64()), pa.array(differences, pa.list_(pa.int64()))],
-                ["a", "b", "alike", "size", "gap", "reach", "differences"])
+                 pa.array(reach, pa.int64()), pa.array(first, pa.list_(pa.int64())), pa.array(differences, pa.binary())],
+                ["a", "b", "alike", "size", "gap", "reach", "first_differences", "differences"])
     return run
 
 
@@ -240,9 +243,8 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     null id are left out; rows that repeat an id are returned as often as they
     occur.  Other columns are ignored; an empty table gives an empty result.
     """
-    spark = documents.sparkSession
     texts = id_and_text(documents, id_column, text_column)
-    owners = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    owners = 1 + texts.count() * SIGNATURES_PER_TEXT // BLOCK_SIGNATURES
     sketch = written(texts.mapInArrow(_sketch(width, percent, owners), "id long, set_id long, size long, owner int, codes binary, "
                                       "members binary, sets binary"), "shingle-sketches")
     rows = sketch.where("owner is null").select("id", "set_id", "size")
@@ -265,10 +267,11 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
     hubs = weighted.groupBy("signature").agg(F.max_by("set_id", F.struct("weight", "set_id")).alias("b"))
     first_pairs = (weighted.join(hubs, "signature").where("set_id <> b").select(F.col("set_id").alias("a"), "b").distinct())
     compared = written(_with_shingles(first_pairs, whole).mapInArrow(
-        _compared_with_hub(percent), "a long, b long, alike boolean, size long, gap long, reach long, differences array<long>"), "hub-differences")
+        _compared_with_hub(percent), "a long, b long, alike boolean, size long, gap long, reach long, first_differences array<long>, "
+        "differences binary"), "hub-differences")
     links = compared.where("alike").select("a", "b")
     groups = connected_components(links).select(F.col("id").alias("set_id"), "component")
-    rest = _with_shingles(_open_pairs(compared, groups, percent), whole).mapInArrow(_verified(percent), "a long, b long")
+    rest = _with_differences(_open_pairs(compared, groups, percent), compared).mapInArrow(_verified(percent), "a long, b long")
     links = links.unionByName(written(rest, "similar-links"))
 
     first_ids = suspects.select("set_id", "id")
@@ -282,16 +285,25 @@ def similar_documents(documents: DataFrame, id_column: str = "doc_id", text_colu
 
 
 def _open_pairs(compared: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs of one hub that are in different groups and share enough of their differences from it to be similar."""
-    grouped = (compared.withColumnRenamed("a", "set_id").join(groups, "set_id", "left")
+    """Pairs of one ``hub`` that are in different groups and share enough of their differences from it to be similar."""
+    grouped = (compared.drop("differences").withColumnRenamed("a", "set_id").join(groups, "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
     open_hubs = (grouped.groupBy("b").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                  .where("low < high").select("b"))
     left = (grouped.join(open_hubs, "b")
-            .select("b", "set_id", "component", "alike", "size", "gap", "reach", F.posexplode("differences").alias("place", "shingle")))
+            .select("b", "set_id", "component", "alike", "size", "gap", "reach", F.posexplode("first_differences").alias("place", "shingle")))
     right = left.where("not alike").select("b", "shingle", *(F.col(x).alias(f"other_{x}") for x in ("set_id", "component", "size", "gap", "place")))
     possible = F.expr(f"2 * {100 + percent} * least(gap - place, other_gap - other_place)"
                       f" >= {100 + percent} * (gap + other_gap) - {100 - percent} * (size + other_size)")
     return (left.where("place < reach").join(right, ["b", "shingle"])
             .where(possible & F.expr("component <> other_component and (alike or set_id < other_set_id)"))
-            .select(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b")).distinct())
+            .groupBy(F.least("set_id", "other_set_id").alias("a"), F.greatest("set_id", "other_set_id").alias("b"))
+            .agg(F.min("b").alias("hub")))
+
+
+def _with_differences(pairs: DataFrame, compared: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the sum of their ``sizes`` and how each differs from their hub."""
+    left, right = (compared.select(F.col("a").alias(x), F.col("b").alias("hub"), F.col("size").alias(f"size_{x}"),
+                                   F.col("differences").alias(f"differences_{x}")) for x in "ab")
+    return (pairs.join(left, ["a", "hub"]).join(right, ["b", "hub"])
+            .select("a", "b", (F.col("size_a") + F.col("size_b")).alias("sizes"), "differences_a", "differences_b"))

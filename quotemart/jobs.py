@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import (aliases, analytics, articles, dimensions, facts, feeds, history,
+from quotemart.operators import (aliases, analytics, articles, attribution, comovement, dimensions, facts, feeds, history,
                                  incremental, monitoring, payloads, quality, similarity, sketches, staging, tagging)
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import collect, jdbc_load
@@ -637,6 +637,45 @@ def outlet_coin_coverage_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return analytics.outlet_coin_coverage(raw.news_articles(), symbol_lookup(raw.coin_symbols()), _staged_quotes(raw))
 
 
+def reconcile_warehouse_job(spark: SparkSession, tables_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Coin-days on which the warehouse in ``warehouse_dir`` differs from a full rebuild; it stays unchanged.
+
+    Without a folder, one that :func:`update_existing_warehouse_job` brought up to date is compared.
+    """
+    stored = (update_existing_warehouse_job(spark, tables_dir) if warehouse_dir is None
+              else wh_plan.answer(wh_plan.Warehouse(spark, warehouse_dir)))
+    return monitoring.reconcile_answers(stored, refresh_warehouse_job(spark, tables_dir))
+
+
+def assign_quotes_to_assets_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The provider asset of each stored quote, where ticker and name leave only one."""
+    raw = _raw(spark, tables_dir)
+    return attribution.assign_quotes_to_assets(raw.coin_quotes(), raw.catalog_responses())
+
+
+def false_coin_tags_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per coin, headlines that hold its name only inside other words."""
+    raw = _raw(spark, tables_dir)
+    return attribution.false_coin_tags(_staged_news(raw), symbol_lookup(raw.coin_symbols()))
+
+
+def coins_moving_together_job(spark: SparkSession, tables_dir: str, min_days: int = 10, partners: int = 10) -> DataFrame:
+    """For each coin, the coins whose daily price changes follow its own most closely."""
+    return comovement.coins_moving_together(_staged_quotes(_raw(spark, tables_dir)), min_days, partners)
+
+
+def recover_missed_news_job(spark: SparkSession, tables_dir: str, raw_news_dir: str | None = None) -> DataFrame:
+    """Articles that the daily news runs missed, added to the raw news in ``raw_news_dir``.
+
+    Without a folder, the daily runs' raw news are collected first.
+    """
+    raw = _raw(spark, tables_dir)
+    if raw_news_dir is None:
+        raw_news_dir = work_folder(spark, "raw-news")
+        collect.collect_daily_news(raw.feed_documents(), raw.article_pages(), raw_news_dir)
+    return collect.recover_missed_news(raw.feed_documents(), raw.article_pages(), raw_news_dir)
+
+
 def refresh_from_payloads_job(spark: SparkSession, tables_dir: str, raw_files_dir: str | None = None,
                               warehouse_dir: str | None = None, as_of=REPORT_AS_OF) -> DataFrame:
     """Collect all fetched payloads as raw files and refresh a warehouse from them."""

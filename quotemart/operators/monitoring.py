@@ -64,6 +64,26 @@ def stale_quote_feed(raw_quotes: DataFrame, catalog_responses: DataFrame, max_ho
             .where(F.col("hours_old") > max_hours))
 
 
+ANSWER_VALUES = ["price", "volume", "market_cap", "news_count"]
+
+
+def reconcile_answers(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    """Coin-days on which a warehouse's answer differs from the one expected.
+
+    ``difference`` is ``missing`` where only the expected answer has the
+    coin-day, ``extra`` where only the stored one has it, and ``changed`` where
+    a value differs.  NULL equals NULL and NaN equals NaN.
+    """
+    sides = [rows.select("coin_id", "date", F.struct(*ANSWER_VALUES).alias(name))
+             for name, rows in (("_stored", stored), ("_expected", expected))]
+    difference = (F.when(F.col("_stored").isNull(), "missing").when(F.col("_expected").isNull(), "extra")
+                  .when(~F.col("_stored").eqNullSafe(F.col("_expected")), "changed"))
+    return (sides[0].join(sides[1], ["coin_id", "date"], "full").withColumn("difference", difference)
+            .where("difference is not null")
+            .select("coin_id", "date", "difference",
+                    *(F.col(f"_{side}.{v}").alias(f"{side}_{v}") for v in ANSWER_VALUES for side in ("stored", "expected"))))
+
+
 def _fingerprint(columns: list[str]) -> list[Column]:
     """128 bits that equal rows share; a NULL differs from every text."""
     parts = [x for c in columns for x in (F.col(c).isNull(), F.col(c))]

@@ -68,6 +68,18 @@ def read_daily_news(spark: SparkSession, raw_news_dir: str) -> DataFrame:
     return spark.read.schema(DAILY_NEWS_SCHEMA).json(raw_news_dir).select(*DAILY_NEWS_SCHEMA.names)
 
 
+def recover_missed_news(feed_documents: DataFrame, article_pages: DataFrame, raw_news_dir: str) -> DataFrame:
+    """Add the articles that the daily runs missed to the raw news under their dates; returns those added.
+
+    Rows already there stay.  A rerun adds nothing, also after a run that was
+    interrupted, since what it had added is part of the raw news.
+    """
+    spark = feed_documents.sparkSession
+    missed = feeds.missed_news(feed_documents, article_pages, read_daily_news(spark, raw_news_dir)).checkpoint(eager=True)
+    append_jsonl_by_day(missed, raw_news_dir)
+    return missed.drop("fetch_id", "entry_pos")
+
+
 class CollectedFiles(RawFiles):
     """Raw quotes and news as collected under one folder, with the ticker lookup of the raw tables."""
 

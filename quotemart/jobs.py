@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators import (aliases, analytics, articles, attribution, comovement, dimensions, facts, feeds, history,
+from quotemart.operators import (aliases, analytics, articles, attribution, comovement, dimensions, facts, features, feeds, history,
                                  incremental, monitoring, payloads, quality, similarity, sketches, staging, tagging)
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import collect, jdbc_load
@@ -664,6 +664,15 @@ def coins_moving_together_job(spark: SparkSession, tables_dir: str, min_days: in
     return comovement.coins_moving_together(_staged_quotes(_raw(spark, tables_dir)), min_days, partners)
 
 
+def coin_day_features_job(spark: SparkSession, tables_dir: str, features_dir: str | None = None) -> DataFrame:
+    """Write what was known of each coin at the end of each day, with its next price change, partitioned by date."""
+    raw = _raw(spark, tables_dir)
+    rows = features.coin_day_features(raw.coin_quotes(), raw.news_articles(), symbol_lookup(raw.coin_symbols()))
+    path = features_dir or work_folder(spark, "coin-day-features")
+    write_partitioned_parquet(rows, path, "date")
+    return spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+
+
 def recover_missed_news_job(spark: SparkSession, tables_dir: str, raw_news_dir: str | None = None) -> DataFrame:
     """Articles that the daily news runs missed, added to the raw news in ``raw_news_dir``.
 

@@ -21,22 +21,21 @@ BLOCK_COINS = 500
 
 
 def _matrix(coins: list[dict], steps: dict) -> tuple[np.ndarray, np.ndarray]:
-    """Changes less each coin's mean, with 0 where it has none, and where it has one; a column per step."""
+    """Changes less each coin's median, which single leaps do not move, with 0 where it has none, and where it has one; a column per step."""
     values, known = np.zeros((len(coins), len(steps))), np.zeros((len(coins), len(steps)))
     for i, coin in enumerate(coins):
         at = [steps[s["date"], s["prev_date"]] for s in coin["steps"]]
         changes = np.array([s["change"] for s in coin["steps"]])
-        values[i, at], known[i, at] = changes - changes.mean(), 1
+        values[i, at], known[i, at] = changes - np.median(changes), 1
     return values, known
 
 
-def _constant(values: np.ndarray, known: np.ndarray, others: np.ndarray, spread: np.ndarray, squares: np.ndarray) -> np.ndarray:
-    """Where a coin's changes are all equal on the days it shares with another; looked up only where they vary least."""
-    flat = np.zeros(spread.shape, dtype=bool)
-    for i, j in np.argwhere(spread <= 1e-9 * squares):
-        shared = values[i, (known[i] > 0) & (others[j] > 0)]
-        flat[i, j] = len(shared) == 0 or shared.min() == shared.max()
-    return flat
+def _correlation(x: np.ndarray, y: np.ndarray) -> float:
+    """Correlation of two series, or NaN if one of them never changes."""
+    if x.min() == x.max() or y.min() == y.max():
+        return np.nan
+    x, y = x - x.mean(), y - y.mean()
+    return (x @ y) / np.sqrt((x @ x) * (y @ y))
 
 
 def _closest(min_days: int, partners: int):
@@ -54,11 +53,16 @@ def _closest(min_days: int, partners: int):
         days = in_x @ in_y.T
         sum_x, sum_y, squares_x, squares_y = x @ in_y.T, in_x @ y.T, days * (x**2 @ in_y.T), days * (in_x @ (y**2).T)
         spread_x, spread_y = squares_x - sum_x**2, squares_y - sum_y**2
-        flat = _constant(x, in_x, in_y, spread_x, squares_x) | _constant(y, in_y, in_x, spread_y.T, squares_y.T).T
         same = np.array([r["coin_id"] for r in coins])[:, None] == np.array([r["coin_id"] for r in others])[None, :]
-        counts = (days >= min_days) & ~flat & ~same
+        enough = (days >= min_days) & ~same
         with np.errstate(divide="ignore", invalid="ignore"):
-            related = np.round(np.clip((days * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y), -1, 1), 6) + 0.0
+            related = (days * (x @ y.T) - sum_x * sum_y) / np.sqrt(spread_x * spread_y)
+        # Sums lose digits where changes hardly vary; those pairs are computed one by one.
+        for i, j in np.argwhere(enough & ((spread_x <= 1e-6 * squares_x) | (spread_y <= 1e-6 * squares_y))):
+            shared = (in_x[i] > 0) & (in_y[j] > 0)
+            related[i, j] = _correlation(x[i, shared], y[j, shared])
+        counts = enough & ~np.isnan(related)
+        related = np.round(np.clip(related, -1, 1), 6) + 0.0
         out = []
         for i, coin in enumerate(coins):
             order = np.argsort(np.where(counts[i], -related[i], np.inf), kind="stable")[:partners]

@@ -17,6 +17,7 @@ from quotemart.llm.mixing import block_slots, mixed_order
 from quotemart.llm.pieces import Encoder, Vocabulary, decode_documents, encode_documents
 from quotemart.llm.personal_data import personal_data, reliabilities
 from quotemart.llm.quality import MEASURES, quality_verdicts
+from quotemart.llm.queries import document_domain_scores
 from quotemart.llm.toxicity import toxicity_scores
 
 ODD_TEXTS = ["", " ", "\n\n", "a", "x y", "two  spaces\tand tab", "日本語 😀 é", "same line\nsame line\n same line\n\nsame line", "a b c a b c a b c d",
@@ -83,6 +84,16 @@ def test_domain_scores_prefer_the_target(spark):
     assert domain_scores(frame(spark, []), frame(spark, [])).count() == 0
 
 
+def test_every_good_document_is_in_the_target_model(spark, tmp_path):
+    # With every document labelled good, both models are counted on the same texts.
+    words = F.concat_ws(" ", *(F.conv(F.xxhash64("id", F.lit(i)).cast("string"), 10, 36) for i in range(3)))
+    documents = spark.range(10_500).select(F.col("id").alias("doc_id"), words.alias("text"))
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    documents.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{tmp_path}/labels.parquet")
+    got = document_domain_scores(spark, str(tmp_path))
+    assert got.count() == 10_500 and got.where("score <> 0 or target_bits = 0").count() == 0
+
+
 def test_toxicity_learns_from_labels(spark):
     # The insult is made up for the test.
     filler = ["meadow", "lantern", "harbour", "violet", "copper", "orchard", "thimble"]

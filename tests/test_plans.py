@@ -38,6 +38,12 @@ def test_warehouse_plans_stay_in_the_jvm(spark):
         assert "EvalPython" not in p and "CartesianProduct" not in p, job.__name__
 
 
+def test_pages_reach_python_a_hundred_at_a_time(spark):
+    # An Arrow batch would hold up to 10,000 whole pages in each task.
+    p = plan(jobs.extract_article_text_job(spark, tables("sf0.01")))
+    assert "BatchEvalPython" in p and "ArrowEvalPython" not in p
+
+
 def test_staging_scans_read_only_needed_columns(spark):
     raw = RawTables(spark, tables("sf0.01"))
     p = plan(staging.stage_quotes(raw.coin_quotes()))

@@ -44,6 +44,11 @@ def test_pages_reach_python_a_hundred_at_a_time(spark):
     assert "BatchEvalPython" in p and "ArrowEvalPython" not in p
 
 
+def test_feeds_reach_python_a_hundred_at_a_time(spark):
+    p = plan(jobs.feed_health_job(spark, tables("sf0.01")))
+    assert "BatchEvalPython" in p and "ArrowEvalPython" not in p
+
+
 def test_staging_scans_read_only_needed_columns(spark):
     raw = RawTables(spark, tables("sf0.01"))
     p = plan(staging.stage_quotes(raw.coin_quotes()))

@@ -6,8 +6,8 @@ import contextlib
 import datetime as dt
 import io
 
-from quotemart import jobs
-from quotemart.operators import facts, incremental, staging
+from quotemart import jobs, schemas
+from quotemart.operators import facts, feeds, incremental, staging
 from quotemart.operators.lookup import symbol_lookup
 from quotemart.plans import warehouse as wp
 from quotemart.session import work_folder
@@ -40,12 +40,14 @@ def test_warehouse_plans_stay_in_the_jvm(spark):
 
 def test_pages_reach_python_a_hundred_at_a_time(spark):
     # An Arrow batch would hold up to 10,000 whole pages in each task.
-    p = plan(jobs.extract_article_text_job(spark, tables("sf0.01")))
+    pages = spark.createDataFrame([("https://a.example/1", "<article>a &amp; b</article>")], schemas.ARTICLE_PAGES)
+    p = plan(feeds.page_texts(pages))
     assert "BatchEvalPython" in p and "ArrowEvalPython" not in p
 
 
 def test_feeds_reach_python_a_hundred_at_a_time(spark):
-    p = plan(jobs.feed_health_job(spark, tables("sf0.01")))
+    document = (1, "https://a.example/feed", dt.datetime(2026, 3, 1), "<rss><channel></channel></rss>")
+    p = plan(feeds.feed_health(spark.createDataFrame([document], schemas.FEED_DOCUMENTS)))
     assert "BatchEvalPython" in p and "ArrowEvalPython" not in p
 
 

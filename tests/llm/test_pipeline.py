@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemart.llm.tables import written
+from tests.test_plans import plan
 
 SCHEMA = "doc_id long, text string, lang string, source string"
 
@@ -40,3 +41,10 @@ def test_rejected_rows_go_even_if_their_id_repeats(spark):
     docs = spark.createDataFrame([(1, good, "en", "a"), (1, "too short", "en", "a"), (2, None, None, None)], SCHEMA).withColumn("document", F.lit(1))
     left = corpus_pipeline.drop_rejected(spark, docs, "")
     assert left.columns == docs.columns and [(r.doc_id, r.text) for r in left.collect()] == [(1, good)]
+
+
+def test_near_copies_are_found_before_texts_move(spark):
+    # What is left to run joins the texts with the kept ids and does not search any more.
+    docs = spark.createDataFrame([(i, f"word{i} and some more words of text number {i}") for i in range(20)], "doc_id long, text string")
+    left = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert plan(left).count("Join type:") == 1 and left.count() == 20

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from quotemart.llm import shingle_join
 from quotemart.llm.tables import written
 from tests.test_plans import plan
 
@@ -48,3 +49,19 @@ def test_near_copies_are_found_before_texts_move(spark):
     docs = spark.createDataFrame([(i, f"word{i} and some more words of text number {i}") for i in range(20)], "doc_id long, text string")
     left = corpus_pipeline.drop_near_copies(spark, docs, "")
     assert plan(left).count("Join type:") == 1 and left.count() == 20
+
+
+def test_pairs_are_found_before_their_differences_move(spark, monkeypatch):
+    steps = {}
+
+    def recorded(frame, name):
+        steps[name] = plan(frame)
+        return written(frame, name)
+
+    monkeypatch.setattr(shingle_join, "written", recorded)
+    text = [f"word{i}" for i in range(60)]
+    rows = [(i, " ".join(text[:i * 9] + [f"other{i}"] + text[i * 9:])) for i in range(6)]
+    found = shingle_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r.component_id for r in found.collect()} == {0}
+    # Shingles are exploded to find the pairs; the step that fetches whole differences starts from written pairs.
+    assert "Generate" in steps["open-pairs"] and "Generate" not in steps["similar-links"]

@@ -1,10 +1,13 @@
 """Stages of the corpus pipeline on small made-up documents."""
 
+import os
+
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from quotemart.llm import shingle_join
-from quotemart.llm.tables import written
+from quotemart.llm.tables import possibly_among, written
+from quotemart.session import checkpoint_root
 from tests.test_plans import plan
 
 SCHEMA = "doc_id long, text string, lang string, source string"
@@ -65,3 +68,21 @@ def test_pairs_are_found_before_their_differences_move(spark, monkeypatch):
     assert {r.component_id for r in found.collect()} == {0}
     # Shingles are exploded to find the pairs; the step that fetches whole differences starts from written pairs.
     assert "Generate" in steps["open-pairs"] and "Generate" not in steps["similar-links"]
+
+
+def test_search_removes_its_large_tables(spark):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (2, "another text of the same id"), (3, None)], "doc_id long, text string")
+    before = set(os.listdir(checkpoint_root(spark).removeprefix("file:")))
+    found = shingle_join.similar_documents(docs)
+    assert sorted((r.doc_id, r.component_id) for r in found.collect()) == [(1, 1), (2, 1), (2, 2), (3, 3)]
+    left = {x.rsplit("-", 1)[0] for x in set(os.listdir(checkpoint_root(spark).removeprefix("file:"))) - before}
+    assert "similar-links" in left and not left & {"shingle-sketches", "shingle-sets", "open-sets"}
+
+
+def test_possibly_among_keeps_all_keys_and_few_others(spark):
+    frame = spark.range(20_000).selectExpr("id", "id % 7 as part", "'text' as text")
+    keys = frame.where("id % 10 = 3").select("id", "part")
+    kept = [r.id for r in possibly_among(frame, keys, ["id", "part"]).collect()]
+    assert len(set(kept)) == len(kept) < 4_000 and {i for i in range(20_000) if i % 10 == 3} <= set(kept)
+    assert possibly_among(frame, keys.limit(0), ["id", "part"]).count() == 0

@@ -16,9 +16,10 @@ from quotemart.llm.domain_score import domain_scores
 from quotemart.llm.mixing import block_slots, mixed_order
 from quotemart.llm.pieces import Encoder, Vocabulary, decode_documents, encode_documents
 from quotemart.llm.personal_data import personal_data, reliabilities
-from quotemart.llm.quality import MEASURES, quality_verdicts
+from quotemart.llm.quality import MEASURES, accepted_documents, quality_verdicts
 from quotemart.llm.queries import document_domain_scores
 from quotemart.llm.toxicity import toxicity_scores
+from quotemart.llm.word_counts import word_log_counts
 
 ODD_TEXTS = ["", " ", "\n\n", "a", "x y", "two  spaces\tand tab", "日本語 😀 é", "same line\nsame line\n same line\n\nsame line", "a b c a b c a b c d",
              "### $$$ | <b>", "long " * 30_000, "é" * 5000]
@@ -68,6 +69,36 @@ def test_noise_is_rejected_and_mixed_languages_are_kept(spark):
     assert kept >= set(range(1000, 1010)) and not kept & set(range(2000, 2010))
 
 
+def test_invented_words_are_rejected_though_spelt_like_real_ones(spark):
+    # All words are made up for the test: 3,000 that the texts share, and ones that a single text invents from the same syllables.
+    draw = np.random.default_rng(5)
+    syllables = "ka lo mi ter san du vel ne pu so bir wol".split()
+    words = ["".join(draw.choice(syllables, 4)) for _ in range(3000)]
+    rows = [(i, " ".join(draw.choice(words, 120)), "en", "s") for i in range(400)]
+    rows += [(1000 + i, " ".join("".join(draw.choice(syllables, 4)) for _ in range(120)), "en", "s") for i in range(10)]
+    kept = {r.doc_id for r in quality_verdicts(frame(spark, rows)).where("kept").collect()}
+    assert len(kept & set(range(400))) > 390 and not kept & set(range(1000, 1010))
+
+
+def test_words_are_counted_in_all_other_texts(spark):
+    texts = [*ODD_TEXTS, "a b c", "a " * 300, "x y", "x y"]
+    counts = [Counter(re.findall(r"[^\x20\x09-\x0D]+", t)) for t in texts]
+    total = sum(counts, Counter())
+    rows = spark.createDataFrame([(i, -i, t) for i, t in enumerate(texts)] + [(1, 7, "a")], "id long, mark long, text string").repartition(3)
+    total["a"] += 1
+    got = {(r.id, r.mark): r.log_counts for r in word_log_counts(rows).collect()}
+    for i, own in enumerate(counts):
+        assert got.get((i, -i), 0) == pytest.approx(sum(n * np.log2(1 + total[w] - n) for w, n in own.items()), abs=1e-3 * (1 + own.total()))
+    assert got[1, 7] == pytest.approx(np.log2(total["a"]), abs=1e-3)
+
+
+def test_accepted_documents_are_whole_rows_judged_one_by_one(spark):
+    # Two made-up texts share an id; one has too few words.
+    text = " ".join(f"word{i}" for i in range(60))
+    documents = frame(spark, [(1, text, "en", "s"), (1, "short", "en", "t"), (1, text, None, "u"), (2, None, "en", "s"), (None, text, "en", "s")])
+    assert sorted(map(tuple, accepted_documents(documents).collect()), key=str) == [(1, text, "en", "s", 0.5, 1), (1, text, None, "u", 0.5, 1)]
+
+
 def test_model_probabilities_sum_to_one():
     found, counts = np.unique(codes([b"the cat sat on the mat. the dog sat too!"])[0], return_counts=True)
     model = CharModel(found, counts)
